@@ -7,7 +7,7 @@ Only ``distinct_positions`` shuffles, on the record position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.status import MISSING_COUNT, post_columns
@@ -65,7 +65,7 @@ def topic_posts(
     *,
     language: str | None = "en",
     keep: list[str] | None = None,
-    status: list[str] | None = None,
+    status: list[str | Column] | None = None,
     on_malformed: str = "drop",
     missing_count: int | None = MISSING_COUNT,
 ) -> DataFrame:
@@ -74,8 +74,8 @@ def topic_posts(
     Decode, parse, handle malformed messages (``drop``, ``keep`` or ``fail``),
     drop notices, flatten to the eleven post columns and keep ``language``
     (None keeps every language). ``keep`` names record columns to carry in
-    front (e.g. partition, offset); ``status`` names parsed status fields to
-    carry (e.g. ``id``). Redelivered copies are kept.
+    front (e.g. partition, offset); ``status`` names parsed status fields or
+    expressions over them to carry (e.g. ``id``). Redelivered copies are kept.
     """
     keep = list(keep or [])
     status = list(status or [])
@@ -85,7 +85,7 @@ def topic_posts(
     return filter_language(posts, language)
 
 
-def record_posts(records: DataFrame, *, language: str | None = "en", status: list[str] | None = None) -> DataFrame:
+def record_posts(records: DataFrame, *, language: str | None = "en", status: list[str | Column] | None = None) -> DataFrame:
     """Posts with their record position and record time, one per position."""
     posts = topic_posts(
         records.withColumnRenamed("timestamp", "record_time"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -26,8 +26,11 @@ def work_root(spark: SparkSession) -> str:
     Raises on a cluster session without ``spark.checkpoint.dir``: a folder on
     one machine's disk would not survive the loss of that machine.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder; jobs keep checkpoints and outputs there")
@@ -37,6 +40,17 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    The result keeps ``df``'s partitioning, so a DataFrame hash-partitioned
+    before the checkpoint can feed several joins or aggregations on that key
+    without another shuffle, and the work behind it runs once.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the checkpoint root, unique to this call."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
