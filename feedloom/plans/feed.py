@@ -17,6 +17,34 @@ from feedloom.session import new_work_dir
 from feedloom.sources.feed import feed_messages as to_messages
 from feedloom.streaming.runner import run_available_now
 
+# Reference SQL (DuckDB, tables as views under their names).
+FEED_MESSAGES_SQL = """
+WITH m AS (
+  SELECT file_path, line_no,
+         CASE WHEN right(line, 1) = chr(13) THEN left(line, length(line) - 1) ELSE line END AS message
+  FROM feed_lines)
+SELECT file_path, line_no, message FROM m WHERE NOT regexp_matches(message, '^[ \t\n\r\f\v]*$')
+"""
+
+RELAY_FEED_SQL = """
+WITH m AS (
+  SELECT file_path, line_no,
+         CASE WHEN right(line, 1) = chr(13) THEN left(line, length(line) - 1) ELSE line END AS message
+  FROM feed_lines)
+SELECT file_path, line_no, 'posts' AS topic, CAST(NULL AS BLOB) AS "key", encode(message) AS "value"
+FROM m WHERE NOT regexp_matches(message, '^[ \t\n\r\f\v]*$')
+"""
+
+RELANDED_FILES_SQL = """
+WITH files AS (
+  SELECT file_path, min(landed_at) AS landed_at, count(*) AS lines, list(line ORDER BY line_no) AS content
+  FROM feed_lines GROUP BY file_path),
+ranked AS (
+  SELECT *, first_value(file_path) OVER (PARTITION BY content ORDER BY landed_at, file_path) AS original_path
+  FROM files)
+SELECT file_path, original_path, lines, landed_at FROM ranked WHERE file_path <> original_path
+"""
+
 LINE_KEY = ["file_path", "line_no"]
 
 

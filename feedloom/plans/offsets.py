@@ -12,6 +12,34 @@ from feedloom.schemas import POST_COLUMNS
 from feedloom.session import new_work_dir
 from feedloom.streaming.runner import dedupe_positions, run_available_now
 
+# Reference SQL (DuckDB, tables as views under their names): the newest
+# commit per group and partition, and the lag from it.
+RESUME_POSITIONS_SQL = """
+WITH ranked AS (
+  SELECT group_id, topic, "partition", next_offset, committed_at,
+         row_number() OVER (PARTITION BY group_id, topic, "partition"
+                            ORDER BY committed_at DESC, next_offset DESC) AS rn,
+         count(*) OVER (PARTITION BY group_id, topic, "partition") AS commits
+  FROM offset_commits)
+SELECT group_id, topic, "partition", next_offset AS position, committed_at, commits
+FROM ranked WHERE rn = 1
+"""
+
+PENDING_RECORDS_SQL = """
+WITH ranked AS (
+  SELECT group_id, topic, "partition", next_offset,
+         row_number() OVER (PARTITION BY group_id, topic, "partition"
+                            ORDER BY committed_at DESC, next_offset DESC) AS rn
+  FROM offset_commits),
+pos AS (SELECT group_id, topic, "partition", next_offset AS position FROM ranked WHERE rn = 1),
+offs AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_records),
+ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM offs GROUP BY topic, "partition")
+SELECT p.group_id, p.topic, p."partition", p.position, e.end_offset,
+       (SELECT count(*) FROM offs o
+        WHERE o.topic = p.topic AND o."partition" = p."partition" AND o."offset" >= p.position) AS pending
+FROM pos p LEFT JOIN ends e ON e.topic = p.topic AND e."partition" = p."partition"
+"""
+
 #: The post job's consumer group.
 POST_GROUP = "english-posts"
 

@@ -15,6 +15,34 @@ from feedloom.schemas import POST_COLUMNS
 from feedloom.session import checkpointed, new_work_dir
 
 
+# Reference SQL (DuckDB, tables as views under their names).
+TOPIC_POSITIONS_SQL = """
+SELECT topic, "partition", count(*) AS "rows", count(DISTINCT "offset") AS records,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       min("timestamp") AS first_time, max("timestamp") AS last_time,
+       count(DISTINCT CASE WHEN "key" IS NOT NULL THEN "offset" END) AS keyed
+FROM topic_records GROUP BY topic, "partition"
+"""
+
+REDELIVERED_RECORDS_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies
+FROM topic_records GROUP BY topic, "partition", "offset" HAVING count(*) >= 2
+"""
+
+RECORDS_PER_KEY_SQL = """
+WITH k AS (
+  SELECT "partition", "offset",
+         CASE WHEN octet_length("key") = 8 THEN CAST('0x' || hex("key") AS UBIGINT) END AS u
+  FROM topic_records WHERE topic = 'posts'),
+pos AS (
+  SELECT DISTINCT "partition", "offset",
+         CAST(CASE WHEN u >= 9223372036854775808 THEN CAST(u AS HUGEINT) - 18446744073709551616
+                   ELSE CAST(u AS HUGEINT) END AS BIGINT) AS key_long
+  FROM k)
+SELECT key_long, count(*) AS records, count(DISTINCT "partition") AS partitions FROM pos GROUP BY key_long
+"""
+
+
 def inspect_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record of the post topic: offset, key as a long, value as text, line.
 
