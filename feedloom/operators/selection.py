@@ -17,7 +17,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedloom.functions.records import SAMPLE_BUCKETS, sample_bucket, sample_threshold, threshold_column
 from feedloom.functions.text import WORD_CLASS, is_blank, phrase_words, text_words
@@ -71,7 +70,8 @@ def normalise_terms(spark: SparkSession, terms: Sequence[str] | None) -> list[li
     stored rule normalise identically. Raises ValueError for a term holding a
     piece without words, since such a phrase would match every post.
     """
-    rows = spark.createDataFrame([(list(terms or []),)], T.StructType([T.StructField("terms", T.ArrayType(T.StringType()))]))
+    literal = F.array(*[F.lit(t).cast("string") for t in (terms or [])]).cast("array<string>")
+    rows = spark.range(1).select(literal.alias("terms"))
     row = rows.select(term_phrases("terms").alias("phrases"), bad_terms("terms").alias("bad")).first()
     if row.bad:
         raise ValueError(f"track terms without words: {list(row.bad)}")
@@ -79,9 +79,14 @@ def normalise_terms(spark: SparkSession, terms: Sequence[str] | None) -> list[li
 
 
 def matches_phrases(words: Column, phrases: list[list[str]]) -> Column:
-    """True when ``words`` holds every word of at least one phrase."""
+    """True when ``words`` holds every word of at least one phrase.
+
+    The words are bound once through a one-element array: Spark does not
+    share subexpressions inside lambdas, so using ``words`` directly would
+    extract them again for every phrase word.
+    """
     lit_phrases = F.array(*[F.array(*[F.lit(w) for w in p]) for p in phrases]) if phrases else F.array().cast("array<array<string>>")
-    return F.exists(lit_phrases, lambda p: F.forall(p, lambda w: F.array_contains(words, w)))
+    return F.exists(F.array(words), lambda ws: F.exists(lit_phrases, lambda p: F.forall(p, lambda w: F.array_contains(ws, w))))
 
 
 def filter_track_terms(df: DataFrame, spark: SparkSession, terms: Sequence[str], text: str = "text") -> DataFrame:
