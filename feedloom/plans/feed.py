@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.functions.text import unescape_entities
 from feedloom.operators import selection as sel
 from feedloom.operators.feed import parsed_messages, relanded_files as find_relanded, topic_rows
 from feedloom.operators.posts import filter_has_text, filter_language, flatten_post
@@ -66,7 +67,7 @@ def ingest_rows(messages: DataFrame, spark: SparkSession, terms: Sequence[str] |
     """
     parsed = parsed_messages(messages)
     statuses = filter_has_text(parsed.where(~F.col("malformed")))
-    statuses = statuses.withColumn("match_text", F.replace(F.replace(F.replace(F.col("text"), F.lit("&lt;"), F.lit("<")), F.lit("&gt;"), F.lit(">")), F.lit("&amp;"), F.lit("&")))
+    statuses = statuses.withColumn("match_text", unescape_entities("text"))
     selected = sel.select_feed(statuses, spark, terms, fraction, text="match_text")
     return topic_rows(selected, keep=LINE_KEY)
 
