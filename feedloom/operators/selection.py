@@ -134,14 +134,17 @@ def rule_matches(posts: DataFrame, rules: DataFrame, key: Sequence[str] = ("part
     """Pairs (rule_id, *key) of every stored rule each post satisfies.
 
     ``posts`` holds ``key`` columns, ``id``, ``language`` and unescaped
-    ``text``, one row per key. ``rules`` holds ``rule_id``, ``terms``,
+    ``text``; identical copies of a key may repeat. ``rules`` holds ``rule_id``, ``terms``,
     ``language`` and ``sample_fraction``. Invalid rules match nothing; a
     rule's language, when set, must equal the post's exactly.
 
     One broadcast equi-join serves both kinds of rule. A term rule gives one
     row per (phrase, word); a sampling rule gives one single-word "phrase" per
     sample bucket it keeps (at most 10,000). Each post contributes its distinct
-    words plus its bucket, and a phrase matches when all its words were hit.
+    words plus its bucket, and a phrase matches when all its distinct words
+    were hit. Counting distinct hit words (a set no larger than the phrase)
+    makes repeated copies harmless, so posts need no dedupe shuffle first:
+    only the matched words of each post are shuffled.
     """
     key = list(key)
     r = rules.select(
@@ -171,7 +174,7 @@ def rule_matches(posts: DataFrame, rules: DataFrame, key: Sequence[str] = ("part
     hits = post_words.join(rule_words, "word").where(lang_ok)
     matched = (
         hits.groupBy("rule_id", "phrase_no", "n_words", *key)
-        .agg(F.count(F.lit(1)).alias("hit"))
+        .agg(F.size(F.collect_set("word")).alias("hit"))
         .where(F.col("hit") == F.col("n_words"))
     )
     return matched.select("rule_id", *key).distinct()

@@ -54,8 +54,8 @@ def track_term_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _rule_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    posts = _positioned_posts(spark, tables_dir).select(*POSITION, "id", "language", "text", "created_at")
-    return distinct_positions(posts)
+    # Copies of a record are left in: rule matching is insensitive to them.
+    return _positioned_posts(spark, tables_dir).select(*POSITION, "id", "language", "text", "created_at")
 
 
 def rule_matches(spark: SparkSession, tables_dir: str) -> DataFrame:

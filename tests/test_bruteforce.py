@@ -211,3 +211,32 @@ def test_inspect_topic_lines(spark, tables_dir):
         text = bf.decode(r["value"])
         expected[f"offset = {r['offset']}, key = {'null' if key_long is None else key_long}, value = {'null' if text is None else text}"] += 1
     assert Counter(r.line for r in R.inspect_topic(spark, tables_dir).collect()) == expected
+
+
+def test_rule_matches(spark, tables_dir):
+    import hashlib
+
+    def bucket(i):
+        return int(hashlib.md5(str(i).encode()).hexdigest()[:8], 16) % SAMPLE_BUCKETS
+
+    posts = {(pa, o): (i, p[4], p[10]) for pa, o, _, i, p in bf.posts(tables_dir, language=None)}
+    expected = set()
+    for rule in bf.load(tables_dir, "track_rules"):
+        usable = [t for t in (rule["terms"] or []) if not bf.is_blank(t)]
+        pieces = [[piece for piece in t.split(",") if not bf.is_blank(piece)] for t in usable]
+        if any(not bf.WORD.findall(piece.lower()) for ps in pieces for piece in ps):
+            continue
+        phrases = [bf.WORD.findall(piece.lower()) for ps in pieces for piece in ps]
+        fraction = 0.01 if rule["sample_fraction"] is None else rule["sample_fraction"]
+        for (pa, o), (i, lang, text) in posts.items():
+            if rule["language"] is not None and lang != rule["language"]:
+                continue
+            if usable:
+                hit = any(set(ph) <= bf.words(text) for ph in phrases)
+            else:
+                hit = i is not None and bucket(i) < int(fraction * SAMPLE_BUCKETS + 0.5)
+            if hit:
+                expected.add((rule["rule_id"], pa, o))
+    got = [tuple(r) for r in S.rule_matches(spark, tables_dir).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == expected
