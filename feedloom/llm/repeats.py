@@ -13,7 +13,7 @@ go the same way. The steps:
    occurrence of each path are compared one by one.
 4. The source coordinates of all repeats meet the text again, and cover words.
 
-Matches are on two 64-bit hashes of the words. A seed or edge that very many
+Matches are on 112 or more bits of hashes of the words. A seed or edge that very many
 documents share is aggregated before it is joined, and Spark splits skewed joins.
 """
 
@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedloom.llm.saved import saved
 from feedloom.llm.words import mix, run_hashes, split_words, text_slices
 
 #: Words of the runs by which paths are cut and matched.
@@ -64,7 +65,7 @@ def _paths(k: int):
                 row = words.row[first]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(least[first].view(np.int64)),
+                        pa.array((least[first] >> np.uint64(16)).view(np.int64)),
                         pa.array(run_hashes(words.hash, first, last + k - 1).view(np.int64)),
                         ids.slice(rows.start, rows.stop - rows.start).take(pa.array(row)),
                         pa.array((first - starts[row]).astype(np.int32)),
@@ -81,6 +82,7 @@ def _edges(k: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column("paths").is_valid())
             ids, paths = batch.column("id"), batch.column("paths").to_pylist()
             for rows, data, bounds in text_slices(batch, "text"):
                 words = split_words(data, bounds)
@@ -111,19 +113,20 @@ def repeated_spans(documents: DataFrame, *, k: int = 13, id_column: str = "doc_i
     that repeat an id are one document to this function only if their texts
     are equal. Other columns are ignored.
     """
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).filter("id IS NOT NULL AND text IS NOT NULL")
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    paths = texts.mapInArrow(_paths(k), f"seed long, path long, id {id_type}, first int, edges int")
+    paths = texts.filter("id IS NOT NULL").mapInArrow(_paths(k), f"seed long, path long, id {id_type}, first int, edges int")
     seed, path = Window.partitionBy("seed"), Window.partitionBy("seed", "path")
     paths = (
-        paths.withColumn("path_id", F.min("id").over(path))
-        .withColumn("seed_id", F.min("id").over(seed))
+        paths.withColumn("compacted", F.min("id").over(path) < F.col("id"))
         .withColumn("branches", F.min("path").over(seed) != F.max("path").over(seed))
-        .filter("path_id < id OR branches")
+        .filter("compacted OR branches")
     )
-    compacted = paths.filter("path_id < id").select("id", "first", (F.col("first") + F.col("edges") + (k - 1)).alias("last"))
-    branching = paths.filter("path_id = id AND branches").groupBy("id").agg(F.collect_list(F.struct("first", "edges")).alias("paths"))
-    edges = texts.join(branching.hint("shuffle_hash"), "id").mapInArrow(_edges(k), f"edge long, check long, id {id_type}, first int")
+    paths = saved(paths.select("id", "first", "edges", "compacted"), "repeated-paths")
+    compacted = paths.filter("compacted").select("id", "first", (F.col("first") + F.col("edges") + (k - 1)).alias("last"))
+    branching = paths.filter("NOT compacted").groupBy("id").agg(F.collect_list(F.struct("first", "edges")).alias("paths"))
+    # A left join, as where the spans meet the texts again: Spark then shuffles the texts once for both.
+    edges = texts.join(branching.hint("shuffle_hash"), "id", "left").mapInArrow(_edges(k), f"edge long, check long, id {id_type}, first int")
     edges = edges.withColumn("edge_id", F.min("id").over(Window.partitionBy("edge", "check"))).filter("edge_id < id")
     return compacted.unionByName(edges.select("id", "first", (F.col("first") + k).alias("last")))
 
