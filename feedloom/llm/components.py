@@ -2,22 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm.saved import saved
 
 
-def _towards_least(pairs: DataFrame) -> DataFrame:
-    """Add to pairs (u, v) the column ``least``, the smallest of u and all its v.
-
-    Aggregated before the shuffle and then joined, so a vertex with very many
-    links is split over tasks.
-    """
-    least = pairs.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("least"))
-    return pairs.join(least, "u")
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """The component of each vertex named in ``links`` (two columns of integer ids).
 
@@ -28,13 +18,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     pairs = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).filter(F.col(a).isNotNull() & F.col(b).isNotNull()).distinct()
-    state = None
+    around, state = Window.partitionBy("u"), None
     while True:
-        both = pairs.union(pairs.select("v", "u"))
-        large = _towards_least(both).filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
-        small = _towards_least(large)
-        small = small.select("u", "least").union(small.filter("v != least").select("v", "least")).toDF("u", "v").distinct()
-        pairs = saved(small, "components")
+        large = pairs.union(pairs.select("v", "u")).withColumn("least", F.least("u", F.min("v").over(around)))
+        large = large.filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
+        small = large.withColumn("least", F.min("v").over(around))
+        small = small.select(F.explode(F.array(F.struct("u", "least"), F.struct(F.col("v").alias("u"), "least"))).alias("pair")).select("pair.*")
+        pairs = saved(small.filter("u != least").toDF("u", "v").distinct(), "components")
         before, state = state, pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
             break

@@ -31,7 +31,7 @@ from feedloom.llm.slots import slot_map, with_flag
 from feedloom.llm.words import byte_rows, fold_case, mix, run_hashes, split_words, text_slices
 
 ORDERS, DEPTH = 20, 4
-BLOCK_ROWS = 2000
+BLOCK_ROWS = 1000
 #: Signatures this far below the threshold are not compared in full: over four standard deviations of the estimate.
 SIGNATURE_MARGIN = 0.2
 
@@ -95,8 +95,8 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int],
                 yield (int(keys[0, at]), int(keys[1, at])), bool(keys[2, at]), batch.slice(at, to - at)
 
 
-def _similar_groups(least: float):
-    """For mapInArrow: which queries have a signature like one in another group of their region, as (id, place)."""
+def _unsettled(least: float):
+    """For mapInArrow: queries whose signature is like one of another group in the place, as (id, place)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, parts, members, groups = None, [], None, None
@@ -107,17 +107,11 @@ def _similar_groups(least: float):
                 key, parts, members = at, [], None
             if not query:
                 parts.append((signatures, own))
-                members = None
                 continue
             if members is None:
                 members, groups = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (signatures[:0], own[:0])
-            found = []
-            for one, component, id_ in zip(signatures, own.tolist(), rows.column("id").to_pylist(), strict=True):
-                like = (members == one).mean(axis=1) >= least
-                found += [(id_, other) for other in np.unique(groups[like]).tolist() if other != component]
-            if found:
-                ids, others = zip(*found, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(others, pa.int64())], ["id", "place"])
+            like = [((members == one).mean(axis=1)[groups != group] >= least).any() for one, group in zip(signatures, own, strict=True)]
+            yield pa.RecordBatch.from_arrays([rows.column(c).filter(pa.array(like)) for c in ("id", "place")], ["id", "place"])
 
     return run
 
@@ -125,42 +119,40 @@ def _similar_groups(least: float):
 class _Index:
     """Shingle sets by shingle, to count what each shares with a query."""
 
-    def __init__(self, ids: list[int], sets: list[np.ndarray]):
-        self.ids, self.sizes = ids, np.array([len(s) for s in sets])
+    def __init__(self, ids: list[int], groups: list[int], sets: list[np.ndarray]):
+        self.ids, self.groups, self.sizes = np.array(ids), np.array(groups), np.array([len(s) for s in sets])
         values = np.concatenate(sets)
         order = np.argsort(values, kind="stable")
         self.values, self.owner = values[order], np.repeat(np.arange(len(sets)), self.sizes)[order]
 
-    def link(self, query: np.ndarray, percent: int) -> int | None:
-        """A set whose similarity with the query reaches ``percent``: the most similar, if any."""
+    def links(self, query: np.ndarray, group: int, percent: int) -> list[int]:
+        """Sets outside ``group`` whose similarity with the query reaches ``percent``: one of each other group."""
         first, last = np.searchsorted(self.values, query, "left"), np.searchsorted(self.values, query, "right")
         n = last - first
         at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
         shared = np.bincount(self.owner[at], minlength=len(self.sizes))
-        union = self.sizes + len(query) - shared
-        best = int(np.argmax(shared / union))
-        return self.ids[best] if 100 * shared[best] >= percent * union[best] else None
+        near = (100 * shared >= percent * (self.sizes + len(query) - shared)) & (self.groups != group)
+        return self.ids[near][np.unique(self.groups[near], return_index=True)[1]].tolist()
 
 
 def _confirm(size: int, percent: int):
-    """For mapInArrow: a true link of each query into its place, as (id, other)."""
+    """For mapInArrow: a true link from each query to each other group of its place, as (id, other)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, sets, index = None, [], [], None
+        key, ids, groups, sets, index = None, [], [], [], None
         for at, query, rows in _runs(batches):
+            own, components = rows.column("id").to_pylist(), rows.column("component").to_pylist()
             if at != key:
-                key, ids, sets, index = at, [], [], None
+                key, ids, groups, sets, index = at, [], [], [], None
             if not query:
-                ids += rows.column("id").to_pylist()
+                ids += own
+                groups += components
                 sets += shingle_sets(rows, size)
-                continue
-            if not ids:
-                continue
-            index = index or _Index(ids, sets)
-            found = [(id_, index.link(own, percent)) for id_, own in zip(rows.column("id").to_pylist(), shingle_sets(rows, size), strict=True)]
-            found = [x for x in found if x[1] is not None]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], ["id", "other"])
+            elif ids:
+                index = index or _Index(ids, groups, sets)
+                found = [(i, o) for i, g, s in zip(own, components, shingle_sets(rows, size), strict=True) for o in index.links(s, g, percent)]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], ["id", "other"])
 
     return run
 
@@ -214,19 +206,19 @@ def near_duplicates(
 
     meetings = forest.filter("neighbour IS NOT NULL AND neighbour != id").groupBy("id", "neighbour").agg(F.count("*").alias("orders"))
     nearest = saved(meetings.groupBy("id").agg(F.max(F.struct("orders", -F.col("neighbour"))).alias("best")).select("id", (-F.col("best.col2")).alias("place")), "nearest")
-    links = saved(_true_links(texts, nearest, nearest.select(F.col("place").alias("id"), "place").distinct(), shingle_words, percent), "links")
+    links = saved(_true_links(texts.withColumn("component", F.col("id")), nearest, nearest.select(F.col("place").alias("id"), "place").distinct(), shingle_words, percent), "links")
 
     groups = connected_components(links)
-    members = forest.select("id", "place").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    grouped = distinct.select("id", "signature").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    grouped = saved(grouped, "first-groups")
+    members = forest.select("id", "place").join(grouped.select("id", "component"), "id")
     sizes = members.groupBy("place", "component").agg(F.count("*").alias("n"))
     mixed = sizes.groupBy("place").agg(F.max(F.struct("n", "component")).alias("largest"), F.count("*").alias("groups")).filter("groups > 1")
     members = members.join(mixed.select("place", F.col("largest.component").alias("largest")), "place")
-    signatures = distinct.select("id", "signature").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    likely = _side_by_side(members.filter("component != largest"), members, signatures)
-    likely = likely.mapInArrow(_similar_groups(percent / 100 - SIGNATURE_MARGIN), "id long, place long")
-    likely = saved(likely.distinct(), "likely-links")
-    targets = groups.select("id", F.col("component").alias("place")).union(likely.select("place", "place")).distinct()
-    more = _true_links(texts, likely, targets.join(likely, "place", "left_semi"), shingle_words, percent)
+    unsettled = _side_by_side(members.filter("component != largest"), members, grouped)
+    unsettled = saved(unsettled.mapInArrow(_unsettled(percent / 100 - SIGNATURE_MARGIN), "id long, place long").distinct(), "unsettled")
+    members = forest.select("id", "place").join(unsettled.select("place").distinct(), "place", "left_semi")
+    more = _true_links(texts.join(grouped.select("id", "component"), "id"), unsettled, members, shingle_words, percent)
 
     groups = connected_components(links.union(more))
     of_set = distinct.select("set_hash", "n_shingles", "id").join(groups, "id", "left").select("set_hash", "n_shingles", F.coalesce("component", "id").alias("component"))
