@@ -125,32 +125,56 @@ class _Index:
         order = np.argsort(values, kind="stable")
         self.values, self.owner = values[order], np.repeat(np.arange(len(sets)), self.sizes)[order]
 
-    def links(self, query: np.ndarray, group: int, percent: int) -> list[int]:
-        """Sets outside ``group`` whose similarity with the query reaches ``percent``: one of each other group."""
+    def links(self, query: np.ndarray, group: int, percent: int) -> list[tuple[int, int]]:
+        """Sets outside ``group`` whose similarity with the query reaches ``percent``: one (id, group) of each other group."""
         first, last = np.searchsorted(self.values, query, "left"), np.searchsorted(self.values, query, "right")
         n = last - first
         at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
         shared = np.bincount(self.owner[at], minlength=len(self.sizes))
         near = (100 * shared >= percent * (self.sizes + len(query) - shared)) & (self.groups != group)
-        return self.ids[near][np.unique(self.groups[near], return_index=True)[1]].tolist()
+        groups, first = np.unique(self.groups[near], return_index=True)
+        return list(zip(self.ids[near][first].tolist(), groups.tolist(), strict=True))
+
+
+class _Joined:
+    """Groups that links have joined so far."""
+
+    def __init__(self) -> None:
+        self.parent: dict[int, int] = {}
+
+    def root(self, group: int) -> int:
+        while (above := self.parent.get(group, group)) != group:
+            self.parent[group] = group = self.parent.get(above, above)
+        return group
+
+    def join(self, a: int, b: int) -> bool:
+        """Join two groups; false if they already were."""
+        a, b = self.root(a), self.root(b)
+        self.parent[a] = b
+        return a != b
 
 
 def _confirm(size: int, percent: int):
-    """For mapInArrow: a true link from each query to each other group of its place, as (id, other)."""
+    """For mapInArrow: true links between queries and other groups of their place, as (id, other).
+
+    A link between groups that earlier links of the block already join is left
+    out, as it changes no component.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, groups, sets, index = None, [], [], [], None
+        key, ids, groups, sets, index, joined = None, [], [], [], None, _Joined()
         for at, query, rows in _runs(batches):
             own, components = rows.column("id").to_pylist(), rows.column("component").to_pylist()
             if at != key:
-                key, ids, groups, sets, index = at, [], [], [], None
+                key, ids, groups, sets, index, joined = at, [], [], [], None, _Joined()
             if not query:
                 ids += own
                 groups += components
                 sets += shingle_sets(rows, size)
             elif ids:
                 index = index or _Index(ids, groups, sets)
-                found = [(i, o) for i, g, s in zip(own, components, shingle_sets(rows, size), strict=True) for o in index.links(s, g, percent)]
+                asked = zip(own, components, shingle_sets(rows, size), strict=True)
+                found = [(i, o) for i, g, s in asked for o, h in index.links(s, g, percent) if joined.join(g, h)]
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], ["id", "other"])
 
