@@ -17,6 +17,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -69,11 +70,17 @@ class Encoder(dict):
         return self.ids(first) + b"".join(map(self.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> Encoder:
+    """The encoder of a worker process, kept from task to task."""
+    return Encoder(path)
+
+
 def _pieces(path: str | None, capacity: int):
     """For mapInArrow: the pieces of each document as (id, piece, start, length, ids_crc32)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        encoder = _encoder(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
         for batch in batches:
             rows, found = [], []
             for row, text in enumerate(batch.column("text")):
