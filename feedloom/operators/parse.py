@@ -20,7 +20,7 @@ MALFORMED_MODES = ("drop", "keep", "fail")
 #: Status columns that ``parse_messages`` adds, in order.
 STATUS_FIELDS = [f.name for f in STATUS_SCHEMA.fields]
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 
 
 def decode_value(df: DataFrame, value: str = "value", out: str = "value_text") -> DataFrame:
@@ -65,7 +65,9 @@ def handle_malformed(parsed: DataFrame, mode: str = "drop", position: list[str]
     if mode == "drop":
         return parsed.where(~F.col("malformed"))
     if mode == "fail":
-        return parsed.where(F.when(F.col("malformed"), malformed_error(position or [])).otherwise(F.lit(True)))
+        # In the columns that later filters read, so that no order of filters passes over it.
+        checked = {c: F.when(F.col("malformed"), malformed_error(position or [])).otherwise(F.col(c)) for c in ("text", "lang")}
+        return parsed.withColumns(checked)
     return parsed
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.status import MISSING_COUNT, post_columns
 from feedloom.functions.text import decode_utf8
 from feedloom.operators.parse import handle_malformed, parse_messages
-from feedloom.schemas import POST_COLUMNS
+from feedloom.schemas import CORRUPT, POST_COLUMNS
 
 #: Record columns carried next to a post so it traces back to its record.
 POSITION = ["partition", "offset"]
@@ -76,11 +76,18 @@ def topic_posts(
     (None keeps every language). ``keep`` names record columns to carry in
     front (e.g. partition, offset); ``status`` names parsed status fields or
     expressions over them to carry (e.g. ``id``). Redelivered copies are kept.
+    With ``keep``, malformed messages are rows too: their post columns are NULL
+    and a last column ``_corrupt`` holds their text.
     """
     keep = list(keep or [])
     status = list(status or [])
     parsed = parsed_records(records, keep=keep)
     parsed = handle_malformed(parsed, on_malformed, position=[c for c in ("topic", *POSITION) if c in keep])
+    if on_malformed == "keep":
+        columns = [F.when(~F.col("malformed"), c) for c in post_columns(missing_count)]
+        kept = parsed.where(F.col("text").isNotNull() | F.col("malformed"))
+        kept = kept.select(*keep, *status, *(c.alias(n) for c, n in zip(columns, POST_COLUMNS, strict=True)), F.when(F.col("malformed"), F.col("value_text")).alias(CORRUPT))
+        return kept if language is None else kept.where((F.col("language") == language) | F.col(CORRUPT).isNotNull())
     posts = flatten_post(filter_has_text(parsed), keep=keep + status, missing_count=missing_count)
     return filter_language(posts, language)
 

@@ -92,12 +92,10 @@ def matches_phrases(words: Column, phrases: list[list[str]]) -> Column:
 def filter_track_terms(df: DataFrame, spark: SparkSession, terms: Sequence[str], text: str = "text") -> DataFrame:
     """Keep rows whose (already unescaped) text matches any of the terms.
 
-    A pure filter: the few phrases travel with the plan as literals.
+    A pure filter: the few phrases travel with the plan as literals. Terms
+    that hold no phrase, such as a lone comma, match nothing.
     """
-    phrases = normalise_terms(spark, terms)
-    if not phrases:
-        raise ValueError("no usable track term; select by sample instead")
-    return df.where(matches_phrases(text_words(text), phrases))
+    return df.where(matches_phrases(text_words(text), normalise_terms(spark, terms)))
 
 
 def sample_feed(df: DataFrame, fraction: float = DEFAULT_FRACTION, status_id: str = "id") -> DataFrame:
@@ -114,8 +112,8 @@ def sample_feed(df: DataFrame, fraction: float = DEFAULT_FRACTION, status_id: st
 def select_feed(
     df: DataFrame, spark: SparkSession, terms: Sequence[str] | None = None, fraction: float = DEFAULT_FRACTION, text: str = "text"
 ) -> DataFrame:
-    """Track terms when any is usable, else the repeatable sample."""
-    if terms and normalise_terms(spark, terms):
+    """Track terms when any is given (not NULL or blank), else the repeatable sample."""
+    if any(term and not term.isspace() for term in terms or []):
         return filter_track_terms(df, spark, terms, text=text)
     return sample_feed(df, fraction)
 

@@ -72,28 +72,31 @@ def ingest_rows(messages: DataFrame, spark: SparkSession, terms: Sequence[str] |
     return topic_rows(selected, keep=LINE_KEY)
 
 
-def _publish_to_folder(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
-    """Run a streaming publish into a fresh topic folder, then read it back."""
-    out = new_work_dir(spark, name)
+def _publish_to_folder(spark: SparkSession, rows: DataFrame, out: str) -> DataFrame:
+    """Run a streaming publish into a topic folder until caught up, then read it back."""
     run_available_now(rows, f"{out}/_checkpoint", fmt="parquet", path=f"{out}/topic")
     return spark.read.parquet(f"{out}/topic")
 
 
-def relay_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def relay_feed(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Relay every landed message to the post topic unchanged (a Parquet topic folder here).
 
-    Runs as a checkpointed stream over the landed lines, so a restart reads
-    only new files. ``streaming.jobs.publish`` writes to a broker instead.
+    Runs as a checkpointed stream over the landed lines, so a later call with
+    the same ``out`` reads only new files. ``streaming.jobs.publish`` writes to a broker instead.
     """
-    return _publish_to_folder(spark, relay_rows(feed_messages(spark, tables_dir, streaming=True)), "relay-feed")
+    return _publish_to_folder(spark, relay_rows(feed_messages(spark, tables_dir, streaming=True)), out or new_work_dir(spark, "relay-feed"))
 
 
 def ingest_feed(
-    spark: SparkSession, tables_dir: str, terms: Sequence[str] | None = EXAMPLE_TERMS, fraction: float = sel.DEFAULT_FRACTION
+    spark: SparkSession,
+    tables_dir: str,
+    terms: Sequence[str] | None = EXAMPLE_TERMS,
+    fraction: float = sel.DEFAULT_FRACTION,
+    out: str | None = None,
 ) -> DataFrame:
     """Publish the landed messages selected by terms (or by sample) to the post topic."""
     messages = feed_messages(spark, tables_dir, streaming=True)
-    return _publish_to_folder(spark, ingest_rows(messages, spark, terms, fraction), "ingest-feed")
+    return _publish_to_folder(spark, ingest_rows(messages, spark, terms, fraction), out or new_work_dir(spark, "ingest-feed"))
 
 
 def feed_posts(messages: DataFrame, language: str | None = "en") -> DataFrame:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedloom.operators import offsets as off
 from feedloom.operators.posts import POSITION, topic_posts
 from feedloom.plans.tables import offset_commits, topic_records
 from feedloom.schemas import POST_COLUMNS
 from feedloom.session import new_work_dir
-from feedloom.streaming.runner import dedupe_positions, run_available_now
+from feedloom.streaming.once import write_once, written
+from feedloom.streaming.runner import run_available_now
 
 # Reference SQL (DuckDB, tables as views under their names): the newest
 # commit per group and partition, and the lag from it.
@@ -55,29 +57,6 @@ def pending_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return off.pending_records(topic_records(spark, tables_dir, topic=None), positions)
 
 
-def resume_batch(batch: DataFrame, out: str, batch_id: int, group_id: str, topic: str) -> None:
-    """Write one micro-batch of resumed posts and the group's new positions.
-
-    Both writes overwrite a folder named after the batch id, so a batch that
-    is retried after a failure replaces its own output: exactly once.
-    """
-    batch = batch.persist()
-    try:
-        posts = topic_posts(batch, keep=POSITION).select(*POSITION, *POST_COLUMNS)
-        posts.write.mode("overwrite").parquet(f"{out}/posts/batch={batch_id}")
-        commits = batch.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
-        commits = commits.select(
-            F.lit(group_id).alias("group_id"),
-            F.lit(topic).alias("topic"),
-            "partition",
-            "next_offset",
-            F.current_timestamp().alias("committed_at"),
-        )
-        commits.write.mode("overwrite").parquet(f"{out}/commits/batch={batch_id}")
-    finally:
-        batch.unpersist()
-
-
 def resume_stream(
     spark: SparkSession,
     tables_dir: str,
@@ -86,27 +65,39 @@ def resume_stream(
     group_id: str = POST_GROUP,
     topic: str = "posts",
     max_files_per_trigger: int | None = 1,
-) -> None:
-    """Run the post job from the group's positions until caught up.
+    commits: DataFrame | None = None,
+) -> DataFrame:
+    """Run the post job from the group's committed positions until caught up; return its posts.
 
     Each micro-batch takes at most ``max_files_per_trigger`` new files of
-    records (``maxOffsetsPerTrigger`` plays that part on a broker), and
-    records the group's new positions next to its posts. The checkpoint
-    under ``out`` lets a stopped run continue without repeating a batch.
+    records (``maxOffsetsPerTrigger`` plays that part on a broker), and writes
+    how far it read in each partition to ``out``/read. Files need not come in
+    the order of offsets, so a position is safe to resume from only when the
+    stream has caught up: see ``caught_up_positions``. The checkpoint under
+    ``out`` lets a stopped run continue. ``commits`` replaces the table of
+    positions.
     """
-    positions = off.group_positions(off.resume_positions(offset_commits(spark, tables_dir)), group_id, topic)
+    commits = offset_commits(spark, tables_dir) if commits is None else commits
+    positions = off.group_positions(off.resume_positions(commits), group_id, topic)
     records = topic_records(spark, tables_dir, topic=topic, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    pending = dedupe_positions(off.from_positions(records, positions))
-    run_available_now(
-        pending,
-        f"{out}/_checkpoint",
-        fmt=None,
-        foreach_batch=lambda df, batch_id: resume_batch(df, out, batch_id, group_id, topic),
-    )
+    schema = topic_posts(records, keep=POSITION).select(*POSITION, *POST_COLUMNS).schema
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        write_once(topic_posts(batch, keep=POSITION).select(*POSITION, *POST_COLUMNS), batch_id, f"{out}/posts", POSITION)
+        read = batch.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
+        read.write.mode("overwrite").parquet(f"{out}/read/batch={batch_id}")
+
+    run_available_now(off.from_positions(records, positions), f"{out}/_checkpoint", fmt=None, foreach_batch=take_in)
+    return written(spark, f"{out}/posts", schema)
+
+
+def caught_up_positions(spark: SparkSession, out: str, *, group_id: str = POST_GROUP, topic: str = "posts") -> DataFrame:
+    """Commits (as in the position log) after a ``resume_stream`` into ``out`` has ended: all before them is read."""
+    read = written(spark, f"{out}/read", T.StructType().add("partition", T.IntegerType()).add("next_offset", T.LongType()))
+    ends = read.groupBy("partition").agg(F.max("next_offset").alias("next_offset"))
+    return ends.select(F.lit(group_id).alias("group_id"), F.lit(topic).alias("topic"), "partition", "next_offset", F.current_timestamp().alias("committed_at"))
 
 
-def resume_english_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def resume_english_posts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """English posts from the post group's committed positions on, one per position."""
-    out = new_work_dir(spark, "resume-english-posts")
-    resume_stream(spark, tables_dir, out)
-    return spark.read.parquet(f"{out}/posts").select(*POSITION, *POST_COLUMNS)
+    return resume_stream(spark, tables_dir, out or new_work_dir(spark, "resume-english-posts"))

@@ -1,43 +1,85 @@
 """Checkpointed streaming jobs over the topic, run until caught up.
 
-Each call runs the stream with an available-now trigger into a fresh folder
-under the session's checkpoint folder and returns what it wrote, as read
-back after the job ends.
+Each call runs the stream until caught up and returns what its output folder
+holds. ``out`` names a folder that keeps the checkpoint from call to call, so a
+later call takes in only new records; by default each call starts a fresh one
+under the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedloom.operators.posts import POSITION
+from feedloom.operators.windows import hashtag_window_counts
 from feedloom.plans.tables import topic_records
+from feedloom.schemas import RECORD_COLUMNS
 from feedloom.session import new_work_dir
 from feedloom.streaming import jobs
+from feedloom.streaming.once import latest_totals, run_to_folder, write_once, write_totals
 from feedloom.streaming.runner import run_available_now
 
 
-def _run_to_folder(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
-    out = new_work_dir(spark, name)
-    run_available_now(rows, f"{out}/_checkpoint", fmt="parquet", path=f"{out}/data")
-    return spark.read.parquet(f"{out}/data")
-
-
-def archive_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+def archive_topic(spark: SparkSession, tables_dir: str, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Copy the post topic's raw records into a Parquet folder, exactly once."""
-    records = topic_records(spark, tables_dir, streaming=True)
-    return _run_to_folder(spark, jobs.archive_records(records), "archive-topic")
+    records = topic_records(spark, tables_dir, streaming=True, max_files_per_trigger=files_per_batch).select(*RECORD_COLUMNS)
+    return run_to_folder(records, out or new_work_dir(spark, "archive-topic"), POSITION)
 
 
-def archive_english_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def archive_english_posts(spark: SparkSession, tables_dir: str, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Write English posts with positions and record times to Parquet, exactly once."""
-    records = topic_records(spark, tables_dir, streaming=True)
-    return _run_to_folder(spark, jobs.positioned_posts(records), "archive-english-posts")
+    records = topic_records(spark, tables_dir, streaming=True, max_files_per_trigger=files_per_batch)
+    return run_to_folder(jobs.positioned_posts(records), out or new_work_dir(spark, "archive-english-posts"), POSITION)
 
 
-def publish_english_posts(spark: SparkSession, tables_dir: str, out_topic: str = "english_posts") -> DataFrame:
+def publish_english_posts(
+    spark: SparkSession, tables_dir: str, out_topic: str = "english_posts", out: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Publish English posts as JSON records to an output topic (a Parquet topic folder here)."""
-    records = topic_records(spark, tables_dir, streaming=True)
-    return _run_to_folder(spark, jobs.post_messages(jobs.positioned_posts(records), out_topic), "publish-english-posts")
+    records = topic_records(spark, tables_dir, streaming=True, max_files_per_trigger=files_per_batch)
+    messages = jobs.post_messages(jobs.positioned_posts(records), out_topic)
+    return run_to_folder(messages, out or new_work_dir(spark, "publish-english-posts"), ["source_partition", "source_offset"])
+
+
+def _count_stream(spark: SparkSession, posts: DataFrame, count: Callable[[DataFrame], DataFrame], key: list[str], out: str) -> DataFrame:
+    """Count a stream of posts batch by batch; see ``once.write_totals``. Copies of a record count once."""
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        new = write_once(batch, batch_id, f"{out}/posts", POSITION)
+        write_totals(count(new), batch_id, f"{out}/totals", key)
+
+    run_available_now(posts, f"{out}/_checkpoint", fmt=None, foreach_batch=take_in)
+    schema = count(spark.createDataFrame([], posts.schema)).schema
+    return latest_totals(spark, f"{out}/totals", schema, key)
+
+
+def hashtag_counts_stream(spark: SparkSession, tables_dir: str, out: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+    """Hashtag counts of English posts per ten minutes, updated with each batch of records.
+
+    Every batch writes the totals that it changes. Returned are the last totals
+    and how many batches changed them. No post is too late to count.
+    """
+    records = topic_records(spark, tables_dir, streaming=True, max_files_per_trigger=files_per_batch)
+    posts = jobs.positioned_posts(records).select(*POSITION, "created_at", "hashtags")
+    count = lambda new: hashtag_window_counts(new, "10 minutes")
+    return _count_stream(spark, posts, count, ["window_start", "window_end", "hashtag"], out or new_work_dir(spark, "hashtag-counts"))
+
+
+def language_mix_stream(spark: SparkSession, tables_dir: str, out: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+    """Posts and sensitive posts per minute and language, updated with each batch of records."""
+    records = topic_records(spark, tables_dir, streaming=True, max_files_per_trigger=files_per_batch)
+    posts = jobs.positioned_posts(records, language=None).where(F.col("created_at").isNotNull())
+
+    def count(new: DataFrame) -> DataFrame:
+        minutes = new.groupBy(F.date_trunc("minute", "created_at").alias("window_start"), "language")
+        return minutes.agg(F.count(F.lit(1)).alias("posts"), F.count_if(F.col("possibly_sensitive")).alias("sensitive"))
+
+    posts = posts.select(*POSITION, "created_at", "language", "possibly_sensitive")
+    return _count_stream(spark, posts, count, ["window_start", "language"], out or new_work_dir(spark, "language-mix"))
 
 
 def console_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,14 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 from feedloom.functions.status import MISSING_COUNT
 from feedloom.operators.posts import POSITION, topic_posts
 from feedloom.operators.records import inspect_records
-from feedloom.operators.windows import hashtag_window_counts
 from feedloom.schemas import POST_COLUMNS, RECORD_COLUMNS
-from feedloom.streaming.runner import DEFAULT_DEDUP_DELAY, DEFAULT_INTERVAL, dedupe_positions, start_stream
+from feedloom.streaming.runner import DEFAULT_INTERVAL, start_stream
 
 #: Rows shown per micro-batch by the console sink.
 CONSOLE_ROWS = 20
-#: How late (in creation time) a post may arrive and still update its window.
-DEFAULT_LATENESS = "3 days"
 
 # Options of the post record written to a topic: ISO-8601 UTC instants with
 # milliseconds; NULL members are left out.
@@ -54,21 +51,20 @@ def start_english_posts(
     return start_stream(posts, checkpoint, fmt="console", interval=interval, options={"truncate": "false", "numRows": str(num_rows)})
 
 
-def start_topic_inspector(records: DataFrame, checkpoint: str, *, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-    """Print one line per record (offset, key as a long, value) as records arrive."""
-    lines = inspect_records(records).select("line")
-    return start_stream(lines, checkpoint, fmt="console", interval=interval, options={"truncate": "false"})
+def print_lines(batch: DataFrame, batch_id: int) -> None:
+    """Print every line of a batch, fetched one partition at a time."""
+    for row in batch.toLocalIterator():
+        print(row["line"])
 
 
-def archive_records(records: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Raw records, unchanged, with redelivered copies of a position dropped."""
-    return dedupe_positions(records.select(*RECORD_COLUMNS), delay)
+def start_topic_inspector(records: DataFrame, checkpoint: str, *, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Print one line per record (offset, key as a long, value) as records arrive, all of them."""
+    return start_stream(inspect_records(records).select("line"), checkpoint, fmt=None, interval=interval, foreach_batch=print_lines)
 
 
-def positioned_posts(records: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """English posts with partition, offset and record time, one per position."""
-    unique = dedupe_positions(records, delay)
-    posts = topic_posts(unique.withColumnRenamed("timestamp", "record_time"), keep=[*POSITION, "record_time"])
+def positioned_posts(records: DataFrame, *, language: str | None = "en") -> DataFrame:
+    """Posts with partition, offset and record time; copies of a record are kept."""
+    posts = topic_posts(records.withColumnRenamed("timestamp", "record_time"), language=language, keep=[*POSITION, "record_time"])
     return posts.select(*POSITION, "record_time", *POST_COLUMNS)
 
 
@@ -101,33 +97,3 @@ def publish(
         opts = {"kafka.bootstrap.servers": bootstrap_servers, **(options or {})}
         return start_stream(rows.select("topic", "key", "value"), checkpoint, fmt="kafka", interval=interval, options=opts)
     return start_stream(rows, checkpoint, fmt="parquet", path=path, interval=interval, options=options)
-
-
-def hashtag_counts_stream(records: DataFrame, lateness: str = DEFAULT_LATENESS, length: str = "10 minutes") -> DataFrame:
-    """Running hashtag counts of English posts per window, for update output mode.
-
-    The watermark on creation time bounds the state: a window is dropped
-    ``lateness`` after the newest creation time seen. A broker topic read
-    under a checkpoint delivers each offset once, so no position dedupe is
-    needed (update mode allows one stateful operator).
-    """
-    posts = topic_posts(records).select("created_at", "hashtags").withWatermark("created_at", lateness)
-    return hashtag_window_counts(posts, length)
-
-
-def language_mix_stream(records: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Running post and sensitive counts per minute and language, for update mode."""
-    posts = topic_posts(records, language=None).where(F.col("created_at").isNotNull()).withWatermark("created_at", lateness)
-    minutes = posts.groupBy(F.window("created_at", "1 minute").start.alias("window_start"), "language")
-    return minutes.agg(F.count(F.lit(1)).alias("posts"), F.count_if(F.col("possibly_sensitive")).alias("sensitive"))
-
-
-def distinct_posts_stream(records: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """English posts with repeats of a status id that arrive later removed.
-
-    The first record of an id to arrive wins; state for an id is kept for
-    ``delay`` of record time.
-    """
-    posts = topic_posts(records.withColumnRenamed("timestamp", "record_time"), keep=[*POSITION, "record_time"], status=["id"])
-    posts = posts.where(F.col("id").isNotNull()).withWatermark("record_time", delay)
-    return posts.dropDuplicatesWithinWatermark(["id"]).select("id", *POSITION, *POST_COLUMNS)

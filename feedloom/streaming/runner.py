@@ -15,8 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 #: The post job's micro-batch interval.
 DEFAULT_INTERVAL = "10 seconds"
-#: How long a stream keeps state for record positions, to drop redelivered copies.
-DEFAULT_DEDUP_DELAY = "1 day"
 
 
 def _writer(
@@ -85,16 +83,3 @@ def run_available_now(
     if q.exception() is not None:
         raise q.exception()
     return q
-
-
-def dedupe_positions(records: DataFrame, delay: str = DEFAULT_DEDUP_DELAY, time_column: str = "timestamp") -> DataFrame:
-    """Drop redelivered copies of a record (same topic, partition, offset).
-
-    Copies carry the record's own timestamp, so the timestamp joins the key
-    and the watermark bounds the state kept for positions seen. On a batch
-    DataFrame this is an exact ``dropDuplicates``.
-    """
-    keys = [c for c in ("topic", "partition", "offset") if c in records.columns] + [time_column]
-    if records.isStreaming:
-        return records.withWatermark(time_column, delay).dropDuplicates(keys)
-    return records.dropDuplicates(keys)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.functions.records import SAMPLE_BUCKETS
+from feedloom.operators.posts import topic_posts
 from feedloom.plans import posts as P
 from feedloom.plans import records as R
 from feedloom.plans import reports
@@ -66,6 +67,25 @@ def test_strict_mode_fails_on_malformed(spark, tables_dir):
         P.english_posts_strict(spark, tables_dir).collect()
 
 
+@pytest.mark.parametrize("codegen", ["true", "false"])
+def test_strict_mode_fails_on_each_kind_of_malformed_message(spark, codegen):
+    """The messages are made up for the test."""
+    spark.conf.set("spark.sql.codegen.wholeStage", codegen)
+    try:
+        for bad in ('{"text":"a","la', "[1]", '{"text":"a","lang":"en","favorite_count":"3"}', "{'text':'a','lang':'en'}"):
+            records = spark.createDataFrame([(bad.encode(), 0, 7), (b'{"text":"b","lang":"en"}', 0, 8)], "value binary, partition int, offset long")
+            with pytest.raises(Exception, match="malformed message"):
+                topic_posts(records, on_malformed="fail").collect()
+            kept = topic_posts(records, on_malformed="keep", keep=["offset"]).orderBy("offset").collect()
+            assert [(r["offset"], r["text"], r["_corrupt"]) for r in kept] == [(7, None, bad), (8, "b", None)]
+    finally:
+        spark.conf.unset("spark.sql.codegen.wholeStage")
+
+
+def test_terms_without_phrases_match_nothing(spark, small_dir):
+    assert S.tracked_posts(spark, small_dir, []).count() == S.tracked_posts(spark, small_dir, [","]).count() == 0
+
+
 def test_distinct_english_posts(spark, tables_dir):
     best = {}
     for pa, o, _, i, p in bf.posts(tables_dir):

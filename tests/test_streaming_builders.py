@@ -13,8 +13,6 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from feedloom.operators.posts import topic_posts
-from feedloom.operators.windows import hashtag_window_counts
 from feedloom.plans import posts
 from feedloom.plans.tables import topic_records
 from feedloom.sources.feed import feed_messages, read_feed_files
@@ -48,21 +46,6 @@ def test_english_posts_stream_equals_batch(spark, small_dir):
     assert got == want
 
 
-def test_hashtag_counts_stream_in_update_mode(spark, small_dir):
-    _, name = _memory(jobs.hashtag_counts_stream(topic_records(spark, small_dir, streaming=True)), mode="update")
-    got = {(r.window_start, r.hashtag): (r.posts, r.occurrences) for r in spark.table(name).collect()}
-    # The stream counts every delivered record; the batch below does the same.
-    batch = hashtag_window_counts(topic_posts(topic_records(spark, small_dir)).select("created_at", "hashtags"), "10 minutes")
-    assert got == {(r.window_start, r.hashtag): (r.posts, r.occurrences) for r in batch.collect()}
-
-
-def test_distinct_posts_stream_keeps_each_id_once(spark, small_dir):
-    _, name = _memory(jobs.distinct_posts_stream(topic_records(spark, small_dir, streaming=True)))
-    ids = [r.id for r in spark.table(name).select("id").collect()]
-    assert len(ids) == len(set(ids))
-    assert set(ids) == {r.id for r in posts.distinct_english_posts(spark, small_dir).select("id").collect()}
-
-
 def test_landed_text_files(spark):
     folder = Path(tempfile.mkdtemp(prefix="feedloom-landing-"))
     (folder / "dt=2026-03-01").mkdir()
