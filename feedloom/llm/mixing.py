@@ -143,7 +143,8 @@ def mix_sources(documents: DataFrame, *, weights: tuple[float, ...] = (3, 1, 2),
         "doc_id", "source_no", "start", "size", F.explode(F.sequence(F.expr(f"start div {BLOCK_WORDS}"), F.expr(f"(start + size - 1) div {BLOCK_WORDS}"))).alias("block")
     )
     first, last = F.greatest(F.col("block") * BLOCK_WORDS - F.col("start"), F.lit(0)), F.least((F.col("block") + 1) * BLOCK_WORDS - F.col("start"), "size")
-    taken = cut.join(used.hint("merge"), ["source_no", "block"])  # Spark would take the slots for few and broadcast them.select("doc_id", "start", "source_no", first.alias("first"), last.alias("last"), "uses")
+    # Spark takes the slots for few, as they come from a short range; the hint keeps it from broadcasting them.
+    taken = cut.join(used.hint("merge"), ["source_no", "block"]).select("doc_id", "start", "source_no", first.alias("first"), last.alias("last"), "uses")
     sums = taken.groupBy("source_no", "start", "doc_id").agg(F.sum((F.col("last") - F.col("first")) * F.col("uses")).alias("taken"))
     report = laid.join(sums.withColumn("has", F.lit(True)), ["source_no", "start", "doc_id"], "left")
     counted = F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).cast("long")
