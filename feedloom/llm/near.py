@@ -243,6 +243,7 @@ def near_duplicates(
     unsettled = saved(unsettled.mapInArrow(_unsettled(percent / 100 - SIGNATURE_MARGIN), "id long, place long").distinct(), "unsettled")
     members = forest.select("id", "place").join(unsettled.select("place").distinct(), "place", "left_semi")
     more = _true_links(texts.join(grouped.select("id", "component"), "id"), unsettled, members, shingle_words, percent)
+    more = saved(more, "more-links")  # which of several equivalent links are found may differ from run to run, so they are read, not found again
 
     groups = connected_components(links.union(more))
     of_set = distinct.select("set_hash", "n_shingles", "id").join(groups, "id", "left").select("set_hash", "n_shingles", F.coalesce("component", "id").alias("component"))
