@@ -13,19 +13,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Returns ``id`` and ``component``, the smallest id reachable. Rounds of the
     large-star and small-star steps hang every vertex nearer to the least one;
-    their number grows with the logarithm of the graph's size. Repeated links do
-    no harm; loops and links with a null end are ignored.
+    their number grows with the logarithm of the graph's size. Each step moves
+    links but never adds one. Repeated links do no harm; loops and links with a
+    null end are ignored.
     """
     a, b = links.columns
-    pairs = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).filter(F.col(a).isNotNull() & F.col(b).isNotNull()).distinct()
-    around, state = Window.partitionBy("u"), None
+    pairs = links.filter(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
+    around = Window.partitionBy("u")
     while True:
-        large = pairs.union(pairs.select("v", "u")).withColumn("least", F.least("u", F.min("v").over(around)))
-        large = large.filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
-        small = large.withColumn("least", F.min("v").over(around))
-        small = small.select(F.explode(F.array(F.struct("u", "least"), F.struct(F.col("v").alias("u"), "least"))).alias("pair")).select("pair.*")
-        pairs = saved(small.filter("u != least").toDF("u", "v").distinct(), "components")
-        before, state = state, pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
+        large = pairs.select("u", "v").union(pairs.select("v", "u")).withColumn("least", F.least("u", F.min("v").over(around)))
+        large = large.filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"), (F.col("least") != F.col("u")).alias("moved"))
+        small = large.withColumn("least", F.min("v").over(around)).withColumn("hung", F.col("v") == F.col("least"))
+        small = small.select(F.when(F.col("hung"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("least").alias("v"), (F.col("moved") | ~F.col("hung")).alias("moved"))
+        pairs = saved(small, "components")
+        if pairs.filter("moved").isEmpty():
             break
-    return pairs.union(pairs.select("v", "v")).toDF("id", "component").distinct()
+    return pairs.select("u", "v").union(pairs.select("v", "v")).toDF("id", "component").distinct()
