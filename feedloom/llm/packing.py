@@ -29,20 +29,14 @@ from feedloom.llm.saved import saved
 
 #: How byte-level BPE splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose ids a task remembers.
-CACHE_WORDS = 300_000
 
 
-class Encoder(dict):
-    """Token ids of text under a byte-level BPE vocabulary (a ``tokenizer.json``), as little-endian 32-bit numbers.
-
-    The dictionary remembers the ids of words with the space before them.
-    """
+class Encoder:
+    """Token ids of text under a byte-level BPE vocabulary (a ``tokenizer.json``), as little-endian 32-bit numbers."""
 
     def __init__(self, path: str):
         import tiktoken
 
-        super().__init__()
         with open(path, encoding="utf-8") as file:
             vocabulary = json.load(file)["model"]["vocab"]
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -51,23 +45,8 @@ class Encoder(dict):
         ranks = {bytes(map(byte.__getitem__, token)): k for token, k in vocabulary.items() if not token.startswith("<|")}
         self.bpe = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def ids(self, text: str) -> bytes:
-        return np.array(self.bpe.encode_ordinary(text), "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.ids(" " + word)
-        if len(word) < 40:
-            if len(self) >= CACHE_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
     def encode(self, text: str) -> bytes:
-        # A single space always opens a new token run, so words can be looked up one by one; other spacing goes whole.
-        if "  " in text or text.endswith(" "):
-            return self.ids(text)
-        first, *words = text.split(" ")
-        return self.ids(first) + b"".join(map(self.__getitem__, words))
+        return np.array(self.bpe.encode_ordinary(text), "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
