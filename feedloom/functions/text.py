@@ -6,6 +6,8 @@ generation on the executors and work unchanged on streaming DataFrames.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,6 +68,19 @@ def text_words(text: Column | str) -> Column:
     return F.array_distinct(F.flatten(both))
 
 
+def word_score(text: Column | str, positive: Sequence[str], negative: Sequence[str]) -> Column:
+    """Number of a text's words in ``positive`` minus those in ``negative``, repeats counted.
+
+    Words are lower-cased and bare: '#Love' counts as 'love'.
+    """
+    words = F.regexp_extract_all(F.lower(_col(text)), F.lit(f"{WORD_CLASS}+"), 0)
+
+    def hits(wanted: Sequence[str]) -> Column:
+        return F.size(F.filter(words, lambda w: w.isin(*wanted)))
+
+    return hits(positive) - hits(negative)
+
+
 def phrase_words(piece: Column | str) -> Column:
     """Words of one phrase of a track term, lower-cased, repeats kept once.
 

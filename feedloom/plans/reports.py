@@ -10,10 +10,13 @@ is needed for counts, sums, maxima or sketches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.status import MISSING_COUNT
+from feedloom.functions.text import word_score
 from feedloom.operators.posts import POSITION, topic_posts
 from feedloom.operators.windows import hashtag_window_counts, window_start
 from feedloom.plans.tables import topic_records
@@ -22,7 +25,7 @@ from feedloom.plans.tables import topic_records
 AUTHOR_SKETCH_RSD = 0.01
 
 
-def _posts(spark: SparkSession, tables_dir: str, columns: list[str], language: str | None = "en", status=None) -> DataFrame:
+def _posts(spark: SparkSession, tables_dir: str, columns: list[Column | str], language: str | None = "en", status=None) -> DataFrame:
     """Posts narrowed to ``columns``, one row per record position."""
     posts = topic_posts(topic_records(spark, tables_dir), language=language, keep=POSITION, status=status)
     return posts.select(*POSITION, *columns).distinct()
@@ -49,6 +52,26 @@ def top_hashtags_per_hour(spark: SparkSession, tables_dir: str, top: int = 10) -
     return ranked.where(F.col("rank") <= top)
 
 
+def hashtag_sentiment_per_hour(
+    spark: SparkSession, tables_dir: str, positive: Sequence[str] = ("great", "love", "win"), negative: Sequence[str] = ("awful", "hate", "lost")
+) -> DataFrame:
+    """How positive or negative English posts about each hashtag are, per UTC hour.
+
+    A post scores one for each of its words in ``positive`` and minus one for
+    each in ``negative`` (both lower-case). The score is taken before copies
+    are collapsed, so texts are not shuffled.
+    """
+    posts = _posts(spark, tables_dir, ["created_at", "hashtags", word_score("text", positive, negative).alias("score")])
+    tags = F.explode(F.array_distinct(F.filter("hashtags", lambda t: t.isNotNull()))).alias("hashtag")
+    tagged = posts.where(F.col("created_at").isNotNull()).select("created_at", "score", tags)
+    return tagged.groupBy(window_start("created_at", "1 hour").alias("window_start"), "hashtag").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_if(F.col("score") > 0).alias("positive_posts"),
+        F.count_if(F.col("score") < 0).alias("negative_posts"),
+        F.avg("score").alias("mean_score"),
+    )
+
+
 def approx_distinct_authors_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts and an estimate of distinct authors (user ids) of English posts per hour.
 

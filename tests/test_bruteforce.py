@@ -166,6 +166,22 @@ def test_sampled_posts_laws(spark, tables_dir):
         assert rows(S.sampled_posts(spark, tables_dir, fraction)) == Counter({r: 1 for r in expected})
 
 
+def test_hashtag_sentiment_per_hour(spark, tables_dir):
+    scored = {(p, o): t for p, o, _, _, t in bf.posts(tables_dir) if t[3] is not None}
+    words = {k: [w.lstrip("#@") for w in bf.WORD.findall(t[10].lower())] for k, t in scored.items()}
+    common = [w for w, _ in Counter(w for ws in words.values() for w in ws).most_common(6)]
+    positive, negative = common[::2], common[1::2]
+    want = {}
+    for k, t in scored.items():
+        score = sum((w in positive) - (w in negative) for w in words[k])
+        for tag in {h for h in t[2] if h is not None}:
+            want.setdefault((_norm(t[3]).replace(minute=0, second=0), tag), []).append(score)
+    found = reports.hashtag_sentiment_per_hour(spark, tables_dir, positive, negative).collect()
+    got = {(_norm(r.window_start), r.hashtag): (r.posts, r.positive_posts, r.negative_posts, r.mean_score) for r in found}
+    assert len(found) == len(got) > 0
+    assert got == {k: (len(s), sum(x > 0 for x in s), sum(x < 0 for x in s), pytest.approx(sum(s) / len(s))) for k, s in want.items()}
+
+
 def test_hashtag_counts_per_window(spark, tables_dir):
     unique = {(pa, o): p for pa, o, _, _, p in bf.posts(tables_dir)}
     expected = Counter()
