@@ -245,7 +245,7 @@ def near_duplicates(
     more = _true_links(texts.join(grouped.select("id", "component"), "id"), unsettled, members, shingle_words, percent)
     more = saved(more, "more-links")  # which of several equivalent links are found may differ from run to run, so they are read, not found again
 
-    groups = connected_components(links.union(more))
+    groups = connected_components(groups.union(more))  # each first group is a star by now, which takes fewer rounds than its links
     of_set = distinct.select("set_hash", "n_shingles", "id").join(groups, "id", "left").select("set_hash", "n_shingles", F.coalesce("component", "id").alias("component"))
     found = sketches.select("id", "n_shingles", "set_hash").join(of_set, ["set_hash", "n_shingles"], "left")
     return found.select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "id").alias("component_id"))
