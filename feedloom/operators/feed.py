@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.parse import parse_messages
+from feedloom.session import checkpointed
 
 
 def topic_rows(messages: DataFrame, topic: str = "posts", message: str = "message", keep: list[str] | None = None) -> DataFrame:
@@ -40,6 +41,7 @@ def relanded_files(lines: DataFrame) -> DataFrame:
         F.bit_xor(F.xxhash64("line_no", "line")).alias("h1"),
         F.sum(F.hash("line_no", "line").cast("long")).alias("h2"),
     )
+    files = checkpointed(files)  # one small row per file, read several times below
     signature = ["lines", "h1", "h2"]
     firsts = files.groupBy(*signature).agg(F.min(F.struct("landed_at", "file_path")).alias("first"))
     candidates = files.join(firsts, signature).where(F.col("first.file_path") != F.col("file_path"))
@@ -47,7 +49,8 @@ def relanded_files(lines: DataFrame) -> DataFrame:
 
     # Line-by-line check of each candidate against its original.
     repeat_lines = per_line.join(candidates.select("file_path", "original_path"), "file_path").select("original_path", "file_path", "line_no", "line")
-    original_lines = per_line.select(F.col("file_path").alias("original_path"), "line_no", F.col("line").alias("original_line"))
+    originals = candidates.select(F.col("original_path").alias("file_path")).distinct()
+    original_lines = per_line.join(originals, "file_path", "left_semi").select(F.col("file_path").alias("original_path"), "line_no", F.col("line").alias("original_line"))
     same = repeat_lines.join(original_lines, ["original_path", "line_no"]).where(F.col("line") == F.col("original_line"))
     matched = same.groupBy("file_path").agg(F.count(F.lit(1)).alias("same_lines"))
     return candidates.join(matched, "file_path").where(F.col("same_lines") == F.col("lines")).select(

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GROUP_KEY = ["group_id", "topic", "partition"]
+#: The Kafka source's code for a partition's earliest record.
+KAFKA_EARLIEST = -2
 #: Largest positions table (groups x partitions) broadcast to the records.
 MAX_BROADCAST_POSITIONS = 1_000_000
 
@@ -37,14 +39,13 @@ def pending_records(records: DataFrame, positions: DataFrame) -> DataFrame:
 
     Copies count once. The positions table (one row per group and partition)
     is broadcast after a size check; each distinct record offset meets only
-    the few groups reading its partition.
+    the few groups reading its partition, and one aggregate takes both figures.
     """
     offsets = records.select("topic", "partition", "offset").distinct()
-    ends = offsets.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
     pos = _maybe_broadcast(positions.select(*GROUP_KEY, "position"))
-    behind = offsets.join(pos, ["topic", "partition"]).where(F.col("offset") >= F.col("position"))
-    pending = behind.groupBy(*GROUP_KEY).agg(F.count(F.lit(1)).alias("pending"))
-    out = positions.select(*GROUP_KEY, "position").join(ends, ["topic", "partition"], "left").join(pending, GROUP_KEY, "left")
+    read = offsets.join(pos, ["topic", "partition"]).groupBy(*GROUP_KEY)
+    found = read.agg((F.max("offset") + 1).alias("end_offset"), F.count_if(F.col("offset") >= F.col("position")).alias("pending"))
+    out = positions.select(*GROUP_KEY, "position").join(found, GROUP_KEY, "left")
     return out.select(*GROUP_KEY, "position", "end_offset", F.coalesce("pending", F.lit(0)).cast("long").alias("pending"))
 
 
@@ -64,10 +65,11 @@ def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     return joined.where(F.col("position").isNull() | (F.col("offset") >= F.col("position"))).drop("position")
 
 
-def kafka_starting_offsets(positions: DataFrame) -> dict[int, int]:
+def kafka_starting_offsets(positions: DataFrame, partitions: int = 0) -> dict[int, int]:
     """A group's positions as a partition -> offset mapping for the Kafka source.
 
-    Bounded by the topic's partition count, so it may travel through the
+    The source wants every partition of the topic named. Those of the topic's
+    ``partitions`` without a position start at their earliest record. Bounded by the topic's partition count, so it may travel through the
     driver into the source options.
     """
-    return {int(r.partition): int(r.position) for r in positions.select("partition", "position").collect()}
+    return dict.fromkeys(range(partitions), KAFKA_EARLIEST) | {int(r.partition): int(r.position) for r in positions.select("partition", "position").collect()}

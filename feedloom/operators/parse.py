@@ -8,8 +8,12 @@ into every filter by Catalyst and parse the same JSON several times.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedloom.functions.text import decode_utf8, is_blank
 from feedloom.schemas import CORRUPT, STATUS_SCHEMA
@@ -20,9 +24,45 @@ MALFORMED_MODES = ("drop", "keep", "fail")
 #: Status columns that ``parse_messages`` adds, in order.
 STATUS_FIELDS = [f.name for f in STATUS_SCHEMA.fields]
 
+#: Text members that may hold any JSON value.
+ANY_JSON = ("id", "delete", "limit")
+
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 
 
+def _with_json_types(kind: T.DataType) -> T.DataType:
+    """``kind`` with its text as VARIANT, which remembers the JSON type a value had."""
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_json_types(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return T.StructType([f if f.name in (*ANY_JSON, CORRUPT) else T.StructField(f.name, _with_json_types(f.dataType)) for f in kind.fields])
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
+
+
+def _holds_text(kind: T.DataType) -> bool:
+    return "variant" in _with_json_types(kind).simpleString()
+
+
+def _as_text(value: Column, kind: T.DataType) -> Column:
+    """A parsed value with its VARIANT members as text."""
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda v: _as_text(v, kind.elementType))
+    if isinstance(kind, T.StructType):
+        members = [(value[f.name] if f.name in ANY_JSON else _as_text(value[f.name], f.dataType)).alias(f.name) for f in kind.fields]
+        return F.when(value.isNotNull(), F.struct(*members))
+    return F.try_variant_get(value, "$", "string") if isinstance(kind, T.StringType) else value
+
+
+def _not_text(value: Column, kind: T.DataType) -> Column:
+    """Whether a text member of a parsed value holds another JSON type, such as a number."""
+    if isinstance(kind, T.ArrayType):
+        return F.coalesce(F.exists(value, lambda v: _not_text(v, kind.elementType)), F.lit(False))
+    if isinstance(kind, T.StructType):
+        wrong = [_not_text(value[f.name], f.dataType) for f in kind.fields if f.name not in ANY_JSON and _holds_text(f.dataType)]
+        return reduce(or_, wrong)
+    return F.coalesce(~F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(False))
+
+
 def decode_value(df: DataFrame, value: str = "value", out: str = "value_text") -> DataFrame:
     """Add the record value as repaired UTF-8 text."""
     return df.withColumn(out, decode_utf8(value))
@@ -34,17 +74,22 @@ def parse_messages(df: DataFrame, message: str = "value_text", keep: list[str] |
     Returns ``keep`` (default: all input columns), the message, the status
     fields and two flags: ``blank`` (NULL, empty or white-space message) and
     ``malformed`` (not blank, and not a JSON object, cut short, or a field the
-    jobs read has the wrong JSON type, such as a quoted count). Text after
-    the first complete object is ignored. Exactly one row per input row.
+    jobs read has the wrong JSON type, such as a quoted count or a number as
+    text). Text after the first complete object is ignored. Exactly one row per input row.
     """
     keep = [c for c in (keep if keep is not None else df.columns) if c != message]
     parsed = df.select(
         *keep,
         F.col(message),
-        F.inline(F.array(F.from_json(F.col(message), STATUS_SCHEMA, _PARSE_OPTIONS))),
+        F.inline(F.array(F.from_json(F.col(message), _with_json_types(STATUS_SCHEMA), _PARSE_OPTIONS))),
     )
+    texts = {f.name: f.dataType for f in STATUS_SCHEMA.fields if f.name not in (*ANY_JSON, CORRUPT) and _holds_text(f.dataType)}
+    wrong = reduce(or_, (_not_text(F.col(name), kind) for name, kind in texts.items()))
     blank = is_blank(message)
-    return parsed.withColumn("blank", blank).withColumn("malformed", ~blank & F.col(CORRUPT).isNotNull())
+    return parsed.withColumns(
+        {"blank": blank, "malformed": ~blank & (F.col(CORRUPT).isNotNull() | wrong)}
+        | {name: _as_text(F.col(name), kind) for name, kind in texts.items()}
+    )
 
 
 def malformed_error(position: list[str]) -> Column:

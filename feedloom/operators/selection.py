@@ -140,9 +140,8 @@ def rule_matches(posts: DataFrame, rules: DataFrame, key: Sequence[str] = ("part
     row per (phrase, word); a sampling rule gives one single-word "phrase" per
     sample bucket it keeps (at most 10,000). Each post contributes its distinct
     words plus its bucket, and a phrase matches when all its distinct words
-    were hit. Counting distinct hit words (a set no larger than the phrase)
-    makes repeated copies harmless, so posts need no dedupe shuffle first:
-    only the matched words of each post are shuffled.
+    were hit. Only the matched words of each post are shuffled, once, by rule
+    and post; repeats, from copies of a record too, are removed after it.
     """
     key = list(key)
     r = rules.select(
@@ -170,9 +169,7 @@ def rule_matches(posts: DataFrame, rules: DataFrame, key: Sequence[str] = ("part
     post_words = posts.select(*key, "language", F.explode(F.concat(F.coalesce(text_words("text"), F.array().cast("array<string>")), bucket_word)).alias("word"))
     lang_ok = F.col("rule_language").isNull() | (F.col("rule_language") == F.col("language"))
     hits = post_words.join(rule_words, "word").where(lang_ok)
-    matched = (
-        hits.groupBy("rule_id", "phrase_no", "n_words", *key)
-        .agg(F.size(F.collect_set("word")).alias("hit"))
-        .where(F.col("hit") == F.col("n_words"))
-    )
+    phrase = ["rule_id", "phrase_no", "n_words", *key]
+    hits = hits.select(*phrase, "word").repartition("rule_id", *key).distinct()
+    matched = hits.groupBy(*phrase).agg(F.count(F.lit(1)).alias("hit")).where(F.col("hit") == F.col("n_words"))
     return matched.select("rule_id", *key).distinct()

@@ -39,10 +39,10 @@ CORRUPT = "_corrupt"
 
 # The status members the jobs read, with the JSON type each must have.  A
 # member of another JSON type makes the whole message malformed (the parser
-# sets the corrupt column).  Members declared STRING accept any JSON value:
-# ``user.id`` and the ``delete`` / ``limit`` notice bodies are typed that way on
-# purpose, so that their shape never decides whether a status is malformed;
-# they are read further only where a job needs them.
+# sets the corrupt column).  ``user.id`` and the ``delete`` / ``limit`` notice
+# bodies are STRING but may hold any JSON value, so that their shape never
+# decides whether a status is malformed; they are read further only where a job
+# needs them.
 STATUS_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType()),

@@ -72,7 +72,8 @@ def test_strict_mode_fails_on_each_kind_of_malformed_message(spark, codegen):
     """The messages are made up for the test."""
     spark.conf.set("spark.sql.codegen.wholeStage", codegen)
     try:
-        for bad in ('{"text":"a","la', "[1]", '{"text":"a","lang":"en","favorite_count":"3"}', "{'text':'a','lang':'en'}"):
+        wrong_types = ('{"text":5,"lang":"en"}', '{"text":{"a":1},"lang":"en"}', '{"text":"a","lang":"en","entities":{"hashtags":[{"text":"b"},{"text":3}]}}')
+        for bad in (*wrong_types, '{"text":"a","la', "[1]", '{"text":"a","lang":"en","favorite_count":"3"}', "{'text':'a','lang':'en'}"):
             records = spark.createDataFrame([(bad.encode(), 0, 7), (b'{"text":"b","lang":"en"}', 0, 8)], "value binary, partition int, offset long")
             with pytest.raises(Exception, match="malformed message"):
                 topic_posts(records, on_malformed="fail").collect()
