@@ -5,7 +5,8 @@ first. Vectors with like orders are near each other. Each vector is posted in
 the inverted file of its nearest pivot. A query reads the files of its
 ``PROBES`` nearest pivots, ranks what is posted there by the footrule distance
 between the orders, and compares the vectors themselves for the best
-``RERANK_SHARE`` of each file.
+``RERANK_SHARE`` of each file. Copies of a vector see the same order; of these
+the smallest ids are compared first, as they also win between equal scores.
 """
 
 from __future__ import annotations
@@ -66,14 +67,17 @@ def _search(k: int):
                     continue
                 if not parts:
                     continue
-                ids, vectors, ranks = block = block or tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+                if block is None:
+                    block = tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+                    block = tuple(x[np.argsort(block[0], kind="stable")] for x in block)
+                ids, vectors, ranks = block
                 take = min(len(ids), max(4 * k, int(len(ids) * RERANK_SHARE)))
                 queries, found, scores = [], [], []
                 for id_, vector, order in zip(*own, strict=True):
-                    footrule = np.abs(ranks - order).sum(axis=1, dtype=np.int32)
-                    near = np.argpartition(footrule, take - 1)[:take]
+                    footrule = np.abs(ranks - order).sum(axis=1, dtype=np.int64)
+                    near = np.argpartition(footrule * len(ids) + np.arange(len(ids)), take - 1)[:take]
                     near = near[ids[near] != id_]
-                    score = vectors[near] @ vector
+                    score = np.einsum("ij,j->i", vectors[near], vector)  # equal rows get equal scores, which a matrix product does not promise
                     best = np.lexsort((ids[near], -score))[:k]
                     queries += [id_] * len(best)
                     found.append(ids[near][best])

@@ -27,6 +27,16 @@ def test_recall_and_scores(spark, tables_dir):
     assert hits >= 0.9 * sum(map(len, expected.values()))
 
 
+def test_copies_are_found_by_smallest_id(spark):
+    rng = np.random.default_rng(7)
+    copy = rng.normal(size=24).tolist()
+    rows = [(i, copy if i % 3 == 0 else rng.normal(size=24).tolist()) for i in rng.permutation(1500).tolist()]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, vectors.filter("vec_id % 30 = 0")).orderBy("query_id", "rank").collect()
+    expected = {q: [i for i in range(0, 21, 3) if i != q][:5] for q in range(0, 1500, 30)}
+    assert {q: [r["vec_id"] for r in found if r["query_id"] == q] for q in expected} == expected
+
+
 def test_odd_vectors(spark):
     nan = float("nan")
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [3.0, 0.0]), (4, None), (5, [0.0, 0.0]), (6, [nan, 1.0]), (7, [None, 1.0]), (8, [0.0, -1.0]), (9, [])]
