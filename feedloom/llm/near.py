@@ -258,6 +258,9 @@ def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents with one of each group of near copies, all columns kept; the smallest doc_id stays."""
+    """The documents with one of each group of near copies, all columns kept; the smallest doc_id stays.
+
+    Of rows that repeat a doc_id and its text, one stays.
+    """
     keepers = near_duplicates(documents).filter("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(keepers, "doc_id", "left_semi")
+    return documents.join(keepers, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])

@@ -29,6 +29,20 @@ def test_unique_texts_are_not_hashed_in_full(spark):
     assert hashed == {1: hashlib.sha256(b"abc").hexdigest(), 2: None, 3: None, 4: hashlib.sha256(b"abc").hexdigest()}
 
 
+def test_one_row_stays_of_rows_that_repeat_whole(spark, tmp_path):
+    rows = [(1, "a"), (1, "a"), (2, "b"), (2, "c c"), (3, "c c"), (None, "d d d"), (None, "e e e e"), (None, "a")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    report = exact_duplicate_report(spark, str(tmp_path)).collect()
+    digest = {hashlib.sha256(text.encode()).hexdigest(): text for _, text in rows}
+    found = [(r["doc_id"], digest[r["text_sha256"]], r["group_size"], r["kept"]) for r in report]
+    expected = [(1, "a", 3, True), (1, "a", 3, False), (2, "b", 1, True), (2, "c c", 2, False), (3, "c c", 2, True)]
+    expected += [(None, "d d d", 1, True), (None, "e e e e", 1, True), (None, "a", 3, False)]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+    kept = [(1, "a"), (2, "b"), (3, "c c"), (None, "d d d"), (None, "e e e e")]
+    assert sorted((tuple(r) for r in drop_exact_duplicates(documents).collect()), key=str) == sorted(kept, key=str)
+
+
 def test_empty_table(spark):
     assert exact_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 

@@ -65,6 +65,11 @@ def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
+def test_one_row_stays_of_rows_that_repeat_whole(spark):
+    documents = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (2, "d e f"), (2, "g h i")], "doc_id long, text string")
+    assert sorted(tuple(r) for r in drop_near_duplicates(documents).collect()) == [(1, "a b c"), (2, "d e f"), (2, "g h i")]
+
+
 def test_report_on_tables(spark, tables_dir):
     rows = [(r["doc_id"], r["text"]) for r in spark.read.parquet(f"{tables_dir}/documents.parquet").collect()]
     found = near_duplicate_report(spark, tables_dir).collect()
