@@ -7,7 +7,6 @@ the words, with a penalty for each change of language, then labels the spans.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,28 +21,46 @@ SAMPLE_TEXTS = 2000
 #: Log-probability that a change of language costs.
 SWITCH_PENALTY = 12.0
 FEATURES = 1 << 15
-#: First bytes of the UTF-8 letters of each script, from U+0041 to U+D7FF.
+#: Code points of each script; only the letters among them count.
 SCRIPTS = {
-    "Latin": [(0x41, 0x5A), (0x61, 0x7A), (0xC3, 0xC9)],
-    "Greek": [(0xCD, 0xCF)],
-    "Cyrillic": [(0xD0, 0xD4)],
-    "Hebrew": [(0xD7, 0xD7)],
-    "Arabic": [(0xD8, 0xDD)],
-    "Indic or Thai": [(0xE0, 0xE0)],
-    "Kana": [(0xE3, 0xE3)],
-    "Han": [(0xE4, 0xE9)],
-    "Hangul": [(0xEA, 0xED)],
+    "Latin": [(0x41, 0x5A), (0x61, 0x7A), (0xAA, 0x2AF), (0x1E00, 0x1EFF), (0xFF21, 0xFF5A)],
+    "Greek": [(0x370, 0x3FF), (0x1F00, 0x1FFF)],
+    "Cyrillic": [(0x400, 0x52F), (0x1C80, 0x1C8F), (0xA640, 0xA69F)],
+    "Armenian": [(0x530, 0x58F), (0xFB13, 0xFB17)],
+    "Hebrew": [(0x590, 0x5FF), (0xFB1D, 0xFB4F)],
+    "Arabic": [(0x600, 0x77F), (0x8A0, 0x8FF), (0xFB50, 0xFDFF), (0xFE70, 0xFEFF)],
+    "Indic or Thai": [(0x900, 0xFFF)],
+    "Burmese": [(0x1000, 0x109F), (0xA9E0, 0xA9FF), (0xAA60, 0xAA7F)],
+    "Georgian": [(0x10A0, 0x10FF), (0x1C90, 0x1CBF), (0x2D00, 0x2D2F)],
+    "Ethiopic": [(0x1200, 0x139F), (0x2D80, 0x2DDF), (0xAB00, 0xAB2F)],
+    "Khmer": [(0x1780, 0x17FF)],
+    "Kana": [(0x3040, 0x30FF)],
+    "Han": [(0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x33FFF)],
+    "Hangul": [(0x1100, 0x11FF), (0x3130, 0x318F), (0xAC00, 0xD7FF)],
 }
-LETTER = re.compile(r"[^\W\d_]")
+#: What a word can be: 0 without letters, 1 in letters of no listed script, then the scripts.
+KINDS = len(SCRIPTS) + 2
 
-_SCRIPT = np.zeros(256, np.int8)
-for _k, _ranges in enumerate(SCRIPTS.values(), 1):
+_SCRIPT = np.array([chr(code).isalpha() for code in range(0x34000)], np.int8)
+for _k, _ranges in enumerate(SCRIPTS.values(), 2):
     for _first, _last in _ranges:
-        _SCRIPT[_first : _last + 1] = _k
+        _SCRIPT[_first : _last + 1] *= _k
+
+
+def _scripts(data: np.ndarray) -> np.ndarray:
+    """The script of the character that begins at each byte of UTF-8; 0 inside characters."""
+    found = np.where(data < 0x80, _SCRIPT[data], 0).astype(np.int8)
+    at = np.flatnonzero(data >= 0xC0)
+    lead, padded = data[at].astype(np.int32), np.append(data, np.zeros(3, np.uint8))
+    second, third, fourth = (padded[at + k].astype(np.int32) & 0x3F for k in (1, 2, 3))
+    two, three = (lead & 0x1F) << 6 | second, (lead & 0xF) << 12 | second << 6 | third
+    code = np.select([lead < 0xE0, lead < 0xF0], [two, three], (lead & 7) << 18 | second << 12 | third << 6 | fourth)
+    found[at] = _SCRIPT[np.minimum(code, len(_SCRIPT) - 1)]
+    return found
 
 
 def _features(data: np.ndarray, bounds: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Words, the trigram feature around each byte, and the script of each word (0: no letters)."""
+    """Words, the trigram feature around each byte, and the script of each word."""
     data = fold_case(data)
     words = split_words(data, bounds)
     spaced = np.full(len(data) + 2, 32, np.uint32)
@@ -52,7 +69,7 @@ def _features(data: np.ndarray, bounds: np.ndarray) -> tuple[Words, np.ndarray,
     np.subtract.at(inside, words.last, 1)
     spaced[1:-1][np.cumsum(inside[:-1], dtype=np.int8) > 0] = data[np.cumsum(inside[:-1], dtype=np.int8) > 0]
     mixed = spaced[:-2] * np.uint32(0x9E3779B1) + spaced[1:-1] * np.uint32(0x85EBCA77) + spaced[2:] * np.uint32(0xC2B2AE3D)
-    script = np.maximum.reduceat(_SCRIPT[data], words.first) if len(words.first) else np.zeros(0, np.int8)
+    script = np.maximum.reduceat(_scripts(data), words.first) if len(words.first) else np.zeros(0, np.int8)
     return words, (mixed ^ (mixed >> 15)) * np.uint32(0x2C1B3C6D) >> np.uint32(17), script
 
 
@@ -66,9 +83,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             byte_row = np.repeat(np.arange(words.rows), np.diff(bounds))
             for row_language in set(languages[rows]):
                 own = np.array([x == row_language for x in languages[rows]])
-                total = totals.setdefault(row_language, np.zeros(FEATURES + len(SCRIPTS) + 1, np.int64))
+                total = totals.setdefault(row_language, np.zeros(FEATURES + KINDS, np.int64))
                 total[:FEATURES] += np.bincount(features[own[byte_row]], minlength=FEATURES)
-                total[FEATURES:] += np.bincount(script[own[words.row]], minlength=len(SCRIPTS) + 1)
+                total[FEATURES:] += np.bincount(script[own[words.row]], minlength=KINDS)
     for language, total in totals.items():
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array([language] * len(at)), pa.array(at), pa.array(total[at])], ["lang", "feature", "n"])
@@ -82,8 +99,9 @@ class LanguageModel:
         features, scripts = counts[:, :FEATURES] + 0.5, counts[:, FEATURES:]
         scores = np.log(features / features.sum(axis=1, keepdims=True))
         self.scores = (scores - scores.mean(axis=0)).astype(np.float32)
-        written = scripts[:, 1:] >= 0.01 * np.maximum(scripts[:, 1:].sum(axis=1, keepdims=True), 1)
-        self.ruled_out = np.vstack([np.zeros(len(languages), bool), (~written & written.any(axis=0)).T])
+        written = scripts >= 0.01 * np.maximum(scripts[:, 1:].sum(axis=1, keepdims=True), 1)
+        self.ruled_out = (~written & written.any(axis=0)).T
+        self.ruled_out[:2] = False
 
     def word_scores(self, data: np.ndarray, bounds: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray]:
         """Words, the score of each in each language, and the number of bytes that count: 0 without letters."""
@@ -140,12 +158,12 @@ def fit(documents: DataFrame) -> LanguageModel:
     known = documents.filter("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], np.zeros((0, FEATURES + len(SCRIPTS) + 1)))
+        return LanguageModel([], np.zeros((0, FEATURES + KINDS)))
     share = F.coalesce(*(F.when(F.col("lang") == name, F.lit(SAMPLE_TEXTS / n)) for name, n in sizes.items()))
     sample = known.filter(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < share * 1_000_003)
     table = sample.select("text", "lang").mapInArrow(_count, "lang string, feature long, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(set(table.column("lang").to_pylist()))
-    counts = np.zeros((len(languages), FEATURES + len(SCRIPTS) + 1))
+    counts = np.zeros((len(languages), FEATURES + KINDS))
     row = np.searchsorted(np.array(languages), np.array(table.column("lang").to_pylist()))
     counts[row, table.column("feature").to_numpy()] = table.column("n").to_numpy()
     return LanguageModel(languages, counts)
@@ -157,15 +175,14 @@ def _identify(model: LanguageModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, "und"])
         for batch in batches:
-            lettered = np.array([bool(t and LETTER.search(t)) for t in batch.column("text").to_pylist()], bool)
             for rows, data, bounds in text_slices(batch, "text"):
-                labelled = lettered[rows] & bool(model.languages)
+                words, scores, weights = model.word_scores(data, bounds)
+                lettered = np.bincount(words.row, weights, words.rows) > 0
+                labelled = lettered & bool(model.languages)
                 shares, spans = np.zeros((len(labelled), len(names))), [[] for _ in labelled]
                 if model.languages:
-                    words, scores, weights = model.word_scores(data, bounds)
                     labels = best_path(scores, words.counts, SWITCH_PENALTY)
                     shares = np.bincount(words.row * len(names) + labels, weights, shares.size).reshape(shares.shape)
-                    shares[:, 0] += shares.sum(axis=1) == 0
                     starts = np.cumsum(words.counts) - words.counts
                     turns = np.flatnonzero(np.diff(words.row, prepend=-1).astype(bool) | np.diff(labels, prepend=-1).astype(bool))
                     for at, to in zip(turns.tolist(), [*turns[1:].tolist(), len(labels)], strict=True):

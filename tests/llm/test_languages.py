@@ -6,7 +6,7 @@ import itertools
 
 import numpy as np
 
-from feedloom.llm.languages import best_path, fit, identify, keep_identified, language_report
+from feedloom.llm.languages import FEATURES, KINDS, LanguageModel, best_path, fit, identify, keep_identified, language_report
 
 
 def test_held_out_accuracy(spark, tables_dir):
@@ -32,6 +32,22 @@ def test_spans_and_odd_texts(spark):
     assert {r["lang_pred"] for r in identify(documents, fit(spark.createDataFrame([], "id long, text string, lang string"))).collect()} == {"und"}
 
 
+def test_letters_of_every_script_count(spark):
+    own = {"en": "the cat and the dog", "hy": "կատուն և շունը տանն են", "ka": "კატა და ძაღლი სახლში", "km": "ឆ្មា និង ឆ្កែ នៅផ្ទះ", "my": "ကြောင် နှင့် ခွေး", "am": "ድመት እና ውሻ ቤት", "ff": "𞤨𞤵𞤤𞤢𞤪 𞤬𞤵𞤤𞤬𞤵𞤤𞤣𞤫"}
+    known = spark.createDataFrame([(k, text * 5, lang) for k, (lang, text) in enumerate(own.items())], "id long, text string, lang string")
+    documents = spark.createDataFrame([*own.items(), ("und", "😀 … 12 ×")], "doc_id string, text string")
+    found = identify(documents, fit(known)).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {lang: lang for lang in [*own, "und"]}
+
+
+def test_words_of_an_unlisted_script_compete():
+    cherokee, adlam, latin = "ᏣᎳᎩ ᎦᏬᏂᎯᏍᏗ".encode(), "𞤨𞤵𞤤𞤢𞤪".encode(), b"word"
+    model = LanguageModel(["a", "b"], np.random.default_rng(2).integers(0, 9, (2, FEATURES + KINDS)))
+    data = np.frombuffer(b" ".join([cherokee, adlam, latin]), np.uint8)
+    _, scores, weights = model.word_scores(data, np.array([0, len(data)]))
+    assert (scores != 0).all() and (weights > 0).all()
+
+
 def test_best_path_beats_every_other():
     rng = np.random.default_rng(3)
     for _ in range(60):
