@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from feedloom.llm.words import Words, fold_case, split_words, text_slices
 
@@ -170,7 +171,7 @@ def fit(documents: DataFrame) -> LanguageModel:
 
 
 def _identify(model: LanguageModel):
-    """For mapInArrow: (id, lang_pred, score, spans) of each text."""
+    """For mapInArrow: (id, lang_pred, score, spans, lettered) of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, "und"])
@@ -197,8 +198,9 @@ def _identify(model: LanguageModel):
                         pa.array(names[best].tolist(), pa.string()),
                         pa.array(score),
                         pa.array(spans, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32()), ("lang", pa.string())]))),
+                        pa.array(lettered),
                     ],
-                    ["id", "lang_pred", "score", "spans"],
+                    ["id", "lang_pred", "score", "spans", "lettered"],
                 )
 
     return run
@@ -208,12 +210,14 @@ def identify(documents: DataFrame, model: LanguageModel, *, id_column: str = "do
     """The language of each text, by the text alone.
 
     Returns the id, ``lang_pred`` (the language of most of the text's lettered
-    words by length), ``score`` (its share of them, 0 to 1) and ``spans`` of
-    words with their languages. A text that is null or has no letter is ``und``
-    with score 0, as is every text if the model knows no language.
+    words by length), ``score`` (its share of them, 0 to 1), ``spans`` of words
+    with their languages, and ``lettered``: whether the text has any letter. A
+    text that is null or has no letter is ``und`` with score 0, as is every text
+    if the model knows no language.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, lang_pred string, score double, spans array<struct<first:int,last:int,lang:string>>"
+    found = StructType.fromDDL("lang_pred string, score double, spans array<struct<first:int,last:int,lang:string>>, lettered boolean")
+    schema = StructType([StructField("id", texts.schema["id"].dataType), *found])
     return texts.mapInArrow(_identify(model), schema).withColumnRenamed("id", id_column)
 
 
@@ -235,6 +239,11 @@ def language_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame) -> DataFrame:
-    """The documents whose language is found, all columns kept; those without letters go."""
-    found = identify(documents, fit_on_documents(documents)).filter("lang_pred != 'und'").select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_semi")
+    """The documents with text in a language, all columns kept.
+
+    Only a text that is null or has no letter goes; one whose language the model
+    does not know stays, as do rows without a doc_id.
+    """
+    rows = documents.select(F.struct(*documents.columns).alias("document"), "text")
+    found = identify(rows, fit_on_documents(documents), id_column="document")
+    return found.filter("lettered").select("document.*")

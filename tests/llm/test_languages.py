@@ -64,3 +64,9 @@ def test_best_path_beats_every_other():
 def test_documents_without_letters_go(spark):
     documents = spark.createDataFrame([(k, f"the word {k}", "en") for k in range(20)] + [(50, "123", "en"), (51, None, None)], "doc_id long, text string, lang string")
     assert sorted(r["doc_id"] for r in keep_identified(documents).collect()) == list(range(20))
+
+
+def test_lettered_documents_stay_without_labels_or_ids(spark):
+    rows = [(k, f"the word {k}", None) for k in range(20)] + [(None, "one more", None), (None, "12", None), (3, "3", None), (50, None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted((tuple(r) for r in keep_identified(documents).collect()), key=str) == sorted(rows[:21], key=str)
