@@ -201,6 +201,17 @@ def _true_links(texts: DataFrame, queries: DataFrame, members: DataFrame, size:
     return _side_by_side(queries, members, needed).mapInArrow(_confirm(size, percent), "id long, other long")
 
 
+def _forest(distinct: DataFrame) -> DataFrame:
+    """All members of each region of two or more, as (id, place, neighbour); a region's first member has no neighbour."""
+    ring = F.concat("signature", "signature")
+    width = 4 * DEPTH
+    forest = distinct.select("id", F.posexplode(F.array(*(F.substring(ring, width * k + 1, 2 * width) for k in range(ORDERS)))).alias("order", "values"))
+    forest = forest.select("id", F.xxhash64("order", F.substring("values", 1, width)).alias("place"), F.substring("values", width + 1, width).alias("rest"))
+    region = Window.partitionBy("place").orderBy("rest", "id")
+    forest = forest.withColumn("neighbour", F.lag("id").over(region)).withColumn("next", F.lead("id").over(region))
+    return forest.filter("neighbour IS NOT NULL OR next IS NOT NULL").select("id", "place", "neighbour")
+
+
 def near_duplicates(
     documents: DataFrame, *, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -220,13 +231,7 @@ def near_duplicates(
     sets = sketches.filter("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(F.min(F.struct("id", "signature")).alias("one"))
     distinct = saved(sets.select("set_hash", "n_shingles", "one.*"), "distinct-sets")
 
-    ring = F.concat("signature", "signature")
-    width = 4 * DEPTH
-    forest = distinct.select("id", F.posexplode(F.array(*(F.substring(ring, width * k + 1, 2 * width) for k in range(ORDERS)))).alias("order", "values"))
-    forest = forest.select("id", F.xxhash64("order", F.substring("values", 1, width)).alias("place"), F.substring("values", width + 1, width).alias("rest"))
-    region = Window.partitionBy("place")
-    forest = forest.withColumn("neighbour", F.lag("id").over(region.orderBy("rest", "id"))).withColumn("last", F.max("id").over(region))
-    forest = saved(forest.filter("neighbour IS NOT NULL OR last != id").select("id", "place", "neighbour"), "forest")
+    forest = saved(_forest(distinct), "forest")
 
     meetings = forest.filter("neighbour IS NOT NULL AND neighbour != id").groupBy("id", "neighbour").agg(F.count("*").alias("orders"))
     nearest = saved(meetings.groupBy("id").agg(F.max(F.struct("orders", -F.col("neighbour"))).alias("best")).select("id", (-F.col("best.col2")).alias("place")), "nearest")

@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from feedloom.llm.components import connected_components
-from feedloom.llm.near import drop_near_duplicates, near_duplicate_report, near_duplicates
+from feedloom.llm.near import DEPTH, ORDERS, _forest, drop_near_duplicates, near_duplicate_report, near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -61,6 +62,16 @@ def test_groups_match_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(i for i, (_, root) in brute_force(rows, 5).items() if i == root)
 
 
+def test_regions_keep_a_first_member_with_the_largest_id(spark):
+    rng = np.random.default_rng(1)
+    signatures = rng.integers(0, 1 << 32, (4, ORDERS * DEPTH), np.uint32)
+    signatures[1:3, :DEPTH] = signatures[0, :DEPTH]
+    signatures[:3, DEPTH] = [3, 2, 1]
+    signatures = signatures.astype(">u4")
+    distinct = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(signatures)], "id long, signature binary")
+    assert sorted((r["id"], r["neighbour"]) for r in _forest(distinct).collect()) == [(0, 1), (1, 2), (2, None)]
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
