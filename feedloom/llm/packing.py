@@ -38,28 +38,35 @@ class Encoder:
         import tiktoken
 
         with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
+            tokenizer = json.load(file)
+        vocabulary, self.added = tokenizer["model"]["vocab"], {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in set(printable)]
         byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-        ranks = {bytes(map(byte.__getitem__, token)): k for token, k in vocabulary.items() if not token.startswith("<|")}
-        self.bpe = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        ranks = {bytes(map(byte.__getitem__, token)): k for token, k in vocabulary.items() if token not in self.added}
+        self.size = max([*vocabulary.values(), *self.added.values()]) + 1
+        self.bpe = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self.added)
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.bpe.encode_ordinary(text), "<u4").tobytes()
+        found = self.bpe.encode(text, allowed_special="all") if any(token in text for token in self.added) else self.bpe.encode_ordinary(text)
+        return np.array(found, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> Encoder:
-    """The encoder of a worker process, kept from task to task."""
     return Encoder(path)
 
 
+def worker_encoder(tokenizer: str | None) -> Encoder:
+    """The encoder of a worker process, kept from task to task; see ``token_pieces`` for ``tokenizer``."""
+    return _encoder(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def _pieces(path: str | None, capacity: int):
     """For mapInArrow: the pieces of each document as (id, piece, start, length, ids_crc32)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        encoder = worker_encoder(path)
         for batch in batches:
             rows, found = [], []
             for row, text in enumerate(batch.column("text")):

@@ -19,9 +19,7 @@ from feedloom.llm.packing import Encoder, pack, packing_report, plan_bins
 def tokenizer():
     from tokenizers import Tokenizer
 
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +66,7 @@ def test_round_trip_on_tables(spark, tables_dir, tokenizer):
 
 
 def test_odd_rows(spark, tokenizer):
-    texts = {1: None, 2: "", 3: "a " * 500, 4: " two  spaces ", 5: "b" * 300, 6: "a"}
+    texts = {1: None, 2: "", 3: "a " * 500, 4: " two  spaces ", 5: "b" * 300, 6: "a", 7: "x <|endoftext|> y"}
     documents = spark.createDataFrame([(i, t, 0, "x") for i, t in texts.items()], "doc_id long, text string, length int, rank string")
     check_packing(pack(documents, capacity=16).collect(), texts, tokenizer, 16)
     assert pack(documents.limit(0)).collect() == []
