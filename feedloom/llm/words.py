@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in slices of about this many bytes, so that temporary arrays stay small; a longer text forms a slice alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 
 _STEP = 0x9E3779B97F4A7C15
 _STEP_INVERSE = pow(_STEP, -1, 1 << 64)
