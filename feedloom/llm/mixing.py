@@ -26,6 +26,8 @@ from feedloom.llm.words import mix as scramble
 
 BLOCK_WORDS = 64
 SHARD_BLOCKS = 4096
+#: Shards that one task draws.
+TASK_SHARDS = 8
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -42,6 +44,18 @@ def targets(sizes: list[int], weights: list[float], total: float, limit: float =
     return shares
 
 
+def _drawn(rng: np.random.Generator, good: int, others: int, size: int) -> int:
+    """How many of ``size`` things drawn without repeats from good ones and others are good."""
+    total = good + others
+    if not size or not good:
+        return 0
+    if total < 1_000_000_000:  # as many as the library's exact draw takes
+        return int(rng.hypergeometric(good, others, size))
+    share = good / total
+    spread = (size * share * (1 - share) * (total - size) / (total - 1)) ** 0.5  # for so many, a normal curve is as good
+    return min(max(round(rng.normal(size * share, spread)), size - others, 0), good, size)
+
+
 @dataclass(frozen=True)
 class Mixture:
     """For each source: how many blocks it has and how many slots it fills."""
@@ -68,7 +82,7 @@ class Mixture:
             size = (middle - first) * SHARD_BLOCKS
             left, total = np.zeros_like(counts), int(counts.sum())
             for k, n in enumerate(counts.tolist()):  # source by source: hypergeometric draws from what remains
-                left[k] = rng.hypergeometric(n, total - n, size) if 0 < size and total < 1_000_000_000 else round(size * n / max(total, 1))
+                left[k] = _drawn(rng, n, total - n, size)
                 size, total = size - int(left[k]), total - n
             if shard < middle:
                 counts, last = left, middle
@@ -118,12 +132,13 @@ def mix_sources(documents: DataFrame, *, weights: tuple[float, ...] = (3, 1, 2),
     Returns two tables. The first has a row for each input row: doc_id,
     ``source``, ``size`` (words; 0 for null text), ``source_size``, ``target``
     and ``taken``, the words of it that the mix takes, repeats counted. The
-    second has the stretches taken: doc_id, ``first`` and ``last`` word, and
-    ``uses``. Rows that repeat a doc_id count as further text of their source.
+    second has the stretches taken: doc_id, ``text_hash`` (xxhash64), ``first`` and
+    ``last`` word, and ``uses``. Rows that repeat a doc_id or have none count as
+    further text of their source.
     Equal inputs and seeds give equal mixes. Other columns are ignored.
     """
     spark = documents.sparkSession
-    sizes = documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    sizes = documents.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     sizes = saved(sizes, "sizes")
     sources = sorted(((r["source"], r["size"]) for r in sizes.groupBy("source").agg(F.sum("size").alias("size")).collect()), key=lambda s: (s[0] is None, s[0] or ""))
     totals = [size for _, size in sources]
@@ -135,20 +150,21 @@ def mix_sources(documents: DataFrame, *, weights: tuple[float, ...] = (3, 1, 2),
     table = [(k, name, size, aim) for k, ((name, size), aim) in enumerate(zip(sources, aims, strict=True))]
     named = spark.createDataFrame(table, "source_no int, name string, source_size long, target double")
     laid = sizes.join(F.broadcast(named), F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    laid = saved(with_running_total(laid, "source_no", F.col("size"), ["doc_id"], "start"), "laid-out")
+    laid = saved(with_running_total(laid, "source_no", F.col("size"), ["doc_id", "text_hash"], "start"), "laid-out")
 
-    used = spark.range(mixture.shards).repartition(max(1, min(mixture.shards, 200))).mapInPandas(_shard_slots(mixture), "shard long, source_no int, block long")
+    used = spark.range(0, mixture.shards, 1, -(-mixture.shards // TASK_SHARDS) or 1).mapInPandas(_shard_slots(mixture), "shard long, source_no int, block long")
     used = used.groupBy("source_no", "block").agg(F.count("*").alias("uses"))
     cut = laid.filter("size > 0").select(
-        "doc_id", "source_no", "start", "size", F.explode(F.sequence(F.expr(f"start div {BLOCK_WORDS}"), F.expr(f"(start + size - 1) div {BLOCK_WORDS}"))).alias("block")
+        "doc_id", "text_hash", "source_no", "start", "size", F.explode(F.sequence(F.expr(f"start div {BLOCK_WORDS}"), F.expr(f"(start + size - 1) div {BLOCK_WORDS}"))).alias("block")
     )
     first, last = F.greatest(F.col("block") * BLOCK_WORDS - F.col("start"), F.lit(0)), F.least((F.col("block") + 1) * BLOCK_WORDS - F.col("start"), "size")
     # Spark takes the slots for few, as they come from a short range; the hint keeps it from broadcasting them.
-    taken = cut.join(used.hint("merge"), ["source_no", "block"]).select("doc_id", "start", "source_no", first.alias("first"), last.alias("last"), "uses")
-    sums = taken.groupBy("source_no", "start", "doc_id").agg(F.sum((F.col("last") - F.col("first")) * F.col("uses")).alias("taken"))
-    report = laid.join(sums.withColumn("has", F.lit(True)), ["source_no", "start", "doc_id"], "left")
-    counted = F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).cast("long")
-    return report.select("doc_id", "source", "size", "source_size", "target", counted.alias("taken")), taken.select("doc_id", "first", "last", "uses")
+    taken = cut.join(used.hint("merge"), ["source_no", "block"]).select("doc_id", "text_hash", "start", "source_no", first.alias("first"), last.alias("last"), "uses")
+    # A source and a start name one row that has words; rows without any share the start of the next one.
+    sums = taken.groupBy("source_no", "start").agg(F.sum((F.col("last") - F.col("first")) * F.col("uses")).alias("taken")).withColumn("worded", F.lit(True))
+    report = laid.withColumn("worded", F.col("size") > 0).join(sums, ["source_no", "start", "worded"], "left")
+    counted = F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+    return report.select("doc_id", "source", "size", "source_size", "target", counted), taken.select("doc_id", "text_hash", "first", "last", "uses")
 
 
 def mixing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,11 +195,13 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     """The mix itself, with the columns of ``documents``: what is taken of each document, and once more what is taken twice.
 
     A document that the mix takes in part keeps the stretches taken; ``n_chars``
-    is counted anew where it exists. Documents without words are left out.
+    is counted anew where it exists. Documents without words are left out. What is
+    taken of rows that share both doc_id and text stands under one of them.
     """
     spans = mix_sources(documents)[1].withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("uses").cast("int"))))
-    spans = spans.groupBy("doc_id", "pass").agg(F.collect_list(F.struct("first", "last")).alias("_spans")).drop("pass")
-    mixed = documents.join(spans, "doc_id").withColumn("text", _stretches("text", "_spans"))
+    spans = spans.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "pass").agg(F.collect_list(F.struct("first", "last")).alias("_spans"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    mixed = documents.dropDuplicates(["doc_id", "text"]).join(spans, same).withColumn("text", _stretches("text", "_spans"))
     if "n_chars" in documents.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return mixed.select(documents.columns)

@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from feedloom.llm.mixing import BLOCK_WORDS, Mixture, mix_sources, mixed_documents, mixing_report, targets
+from feedloom.llm.mixing import BLOCK_WORDS, SHARD_BLOCKS, Mixture, mix_sources, mixed_documents, mixing_report, targets
 
 
 def test_targets():
@@ -54,3 +54,23 @@ def test_mixed_texts(spark):
         words[r["doc_id"]] += len(r["text"].split())
     assert {k: words[k] for k in taken} == taken
     assert mix_sources(documents.limit(0))[0].collect() == []
+
+
+def test_rows_without_an_id_of_their_own(spark):
+    rows = [(1, "a b c d", "x"), (1, "a b c d", "x"), (1, "e f", "x"), (None, "g h i", "x"), (None, None, "x"), (2, "j k " * 100, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    report = mix_sources(documents)[0].collect()
+    assert len(report) == len(rows) and {r["doc_id"] for r in report} == {None, 1, 2}
+    words = sum(len(r["text"].split()) for r in mixed_documents(documents).collect())
+    assert words == sum(r["taken"] for r in report) > 0
+
+
+def test_draws_of_any_size():
+    for slots in ((10, 60_000, 0), (3_000_000_000, 1_000, 2_000_000_000)):
+        mixture = Mixture((1, 1, 1), slots, seed=3)
+        before, counts = mixture.draw(0)
+        assert before.tolist() == [0, 0, 0]
+        last = [sum(x) for x in zip(*mixture.draw(mixture.shards - 1), strict=True)]
+        assert last == list(slots)
+        assert counts.sum() == SHARD_BLOCKS and abs(counts[0] - SHARD_BLOCKS * slots[0] / sum(slots)) < 300
+    assert len({Mixture((1, 1), (3_000_000_000, 3_000_000_000), seed=s).draw(5)[1][0] for s in range(9)}) > 3
