@@ -239,11 +239,12 @@ def language_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame) -> DataFrame:
-    """The documents with text in a language, all columns kept.
+    """The documents with text in a language, all columns kept; a null ``lang`` becomes the language found.
 
     Only a text that is null or has no letter goes; one whose language the model
     does not know stays, as do rows without a doc_id.
     """
     rows = documents.select(F.struct(*documents.columns).alias("document"), "text")
-    found = identify(rows, fit_on_documents(documents), id_column="document")
-    return found.filter("lettered").select("document.*")
+    found = identify(rows, fit_on_documents(documents), id_column="document").filter("lettered")
+    lang = F.coalesce("document.lang", F.nullif("lang_pred", F.lit("und")))
+    return found.select(*(lang.alias(c) if c == "lang" else F.col("document")[c].alias(c) for c in documents.columns))

@@ -265,7 +265,10 @@ def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """The documents with one of each group of near copies, all columns kept; the smallest doc_id stays.
 
-    Of rows that repeat a doc_id and its text, one stays.
+    Rows without a doc_id are compared like others and are last to stay. Of rows
+    that repeat a doc_id and its text, one stays.
     """
-    keepers = near_duplicates(documents).filter("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(keepers, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    late = F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 61))
+    rows = documents.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), late))
+    keepers = near_duplicates(rows, id_column="_id").filter("_id = component_id").select("_id").distinct()
+    return rows.join(keepers, "_id", "left_semi").dropDuplicates(["_id", "text"]).select(documents.columns)
