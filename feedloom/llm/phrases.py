@@ -27,9 +27,9 @@ from feedloom.llm.words import fold_case, mix, split_words, text_slices
 #: Words of the longest phrase.
 LONGEST = 4
 #: Words that a task gathers before it deals out their suffixes; below 2**21, as three word numbers share 64 bits.
-CHUNK_WORDS = 1_500_000
+CHUNK_WORDS = 1_000_000
 #: Suffixes of a part, about, which one task sorts.
-PART_WORDS = 2_000_000
+PART_WORDS = 1_500_000
 #: Leading words that begin more than this share of all suffixes are split by the word after them. At most 6 / HOT_SHARE are known to each task.
 HOT_SHARE = 1 / 10_000
 
@@ -41,41 +41,47 @@ _FOUND = "words array<long>, lang string, lead string, n long"
 
 
 class Chunk:
-    """The distinct suffixes of some texts, sorted, each with its number of occurrences."""
-
-    def __init__(self, held: list[tuple]):
-        data, first, last, ids, pieces, languages = (list(x) for x in zip(*held, strict=True))
-        sizes = np.cumsum([0, *map(len, data)])
-        steps = np.cumsum([0, *(p[-1] + 1 if len(p) else 1 for p in pieces)])
-        self.total = sum(map(len, ids))
-        self.data = np.concatenate(data).tobytes()
-        self.first, self.last = (np.concatenate([x + at for x, at in zip(own, sizes, strict=False)]) for own in (first, last))
-        self.languages = np.concatenate(languages)
-        piece = np.concatenate([p + at for p, at in zip(pieces, steps, strict=False)])
-        self.words, self.seen, number = np.unique(np.concatenate(ids), return_index=True, return_inverse=True)
-        follow = np.zeros((LONGEST, self.total), np.int64)  # numbers of the words from 1; 0 after the end of a piece
+    """The distinct suffixes of some texts, sorted, each with its number of occurrences.
+
+    ``held`` has, for slices of the texts, their bytes, and for each word its first
+    and end byte, its number, its piece and the number of its language in
+    ``names``. It is emptied on the way, to save memory.
+    """
+
+    def __init__(self, held: list[tuple], names: list[str]):
+        columns = list(zip(*held, strict=True))
+        held.clear()
+        sizes, steps = np.cumsum([0, *map(len, columns[0])]), np.cumsum([0, *(p[-1] + 1 for p in columns[4])])
+        self.names, self.language = names, np.concatenate(columns.pop())
+        piece = np.concatenate([(p + at).astype(np.int32) for p, at in zip(columns.pop(), steps, strict=False)])
+        self.words, number = np.unique(np.concatenate(columns.pop()), return_inverse=True)
+        self.total, number = len(number), number.astype(np.int32)
+        self.seen = np.zeros(len(self.words), np.int32)
+        self.seen[number] = np.arange(self.total, dtype=np.int32)
+        self.last, self.first = (np.concatenate([(x + at).astype(np.int32) for x, at in zip(columns.pop(), sizes, strict=False)])[self.seen] for _ in range(2))
+        self.language_of, self.data = self.language[self.seen], np.concatenate(columns.pop()).tobytes()
+        follow = np.zeros((LONGEST, self.total), np.int32)  # numbers of the words from 1; 0 after the end of a piece
         for k in range(min(LONGEST, self.total)):
             follow[k, : self.total - k] = (number[k:] + 1) * (piece[k:] == piece[: self.total - k])
-        leading = follow[0] << 42 | follow[1] << 21 | follow[2]
-        order = np.lexsort((follow[3], leading))
+        leading = follow[0].astype(np.int64) << 42 | follow[1].astype(np.int64) << 21 | follow[2]
+        order = np.lexsort((follow[3], leading)).astype(np.int32)
+        leading, last = leading[order], follow[3][order]
         turns = np.ones(self.total, bool)
-        turns[1:] = (np.diff(leading[order]) != 0) | (np.diff(follow[3][order]) != 0)
+        turns[1:] = (leading[1:] != leading[:-1]) | (last[1:] != last[:-1])
         starts = np.flatnonzero(turns)
         self.suffixes, self.counts = follow[:, order[starts]], np.diff(starts, append=self.total)
 
     def lead(self, word: int) -> str:
         """A word's text, a tab and its language."""
-        at = self.seen[word]
-        return f"{self.data[self.first[at] : self.last[at]].decode('utf-8', 'replace')}\t{self.languages[at]}"
+        return f"{self.data[self.first[word] : self.last[word]].decode('utf-8', 'replace')}\t{self.names[self.language_of[word]]}"
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Chunk]:
     """The words of texts in chunks of about ``size``; words of different languages have different numbers."""
-    held, total = [], 0
+    held, total, known = [], 0, {}
     for batch in batches:
-        names = batch.column("lang").to_pylist()
-        codes = {name: int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest()) for name in set(names)}
-        code, language = np.array([codes[name] for name in names], np.uint64), np.array(names, object)
+        language = np.array([known.setdefault(name, len(known)) for name in batch.column("lang").to_pylist()], np.int32)
+        codes = np.array([int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest()) for name in known], np.uint64)
         for rows, data, bounds in text_slices(batch, "text"):
             breaks = _BREAKS[data]
             data = np.where(breaks, 32, fold_case(data)).astype(np.uint8)
@@ -83,13 +89,13 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Chunk]:
             if not len(words.hash):
                 continue
             piece = np.cumsum(breaks)[words.first] + words.row
-            held.append((data, words.first, words.last, mix(words.hash + code[rows][words.row]), piece - piece[0], language[rows][words.row]))
+            held.append((data, words.first, words.last, mix(words.hash + codes[language[rows][words.row]]), piece - piece[0], language[rows][words.row]))
             total += len(words.hash)
             if total >= size:
-                yield Chunk(held)
-                held, total = [], 0
+                yield Chunk(held, list(known))
+                total = 0
     if held:
-        yield Chunk(held)
+        yield Chunk(held, list(known))
 
 
 def _extend(prefix: np.ndarray | int, word: np.ndarray) -> np.ndarray:
@@ -102,8 +108,7 @@ def _survey(size: int, share: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, size):
-            names, at = np.unique(chunk.languages.astype(str), return_inverse=True)
-            found = [(name, None, int(n)) for name, n in zip(names.tolist(), np.bincount(at), strict=True)]
+            found = [(name, None, int(n)) for name, n in zip(chunk.names, np.bincount(chunk.language, minlength=len(chunk.names)), strict=True)]
             turns, prefix = np.zeros(len(chunk.counts), bool), 0
             turns[0] = True
             for column in chunk.suffixes[: LONGEST - 1]:
@@ -114,6 +119,7 @@ def _survey(size: int, share: float):
                 many = np.flatnonzero((n >= share / 2 * chunk.total) & (column[starts] > 0))
                 found += [("", int(p), int(c)) for p, c in zip(prefix[starts[many]].astype(np.int64), n[many], strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found, strict=True), (pa.string(), pa.int64(), pa.int64()), strict=True)], ["lang", "prefix", "n"])
+            del chunk, prefix, turns, column  # before the next one is built
 
     return run
 
@@ -148,6 +154,7 @@ def _deal(size: int, parts: int, hot: np.ndarray):
                 rows.append((int(part[order[at]]), chunk.words[known[1:] - 1].tobytes(), number[:-1].astype(kind).tobytes(), chunk.counts[order[at:to]].astype("<u4").tobytes(), [chunk.lead(w - 1) for w in leads]))
             kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.string()))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], ["part", "words", "suffixes", "counts", "leads"])
+            del chunk, rows, route, part, order, column, own  # before the next one is built
 
     return run
 
