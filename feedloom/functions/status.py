@@ -90,3 +90,16 @@ def post_columns(missing_count: int | None = MISSING_COUNT) -> list[Column]:
         retweet_count,
         unescape_entities("text").alias("text"),
     ]
+
+
+def json_long(value: Column | str) -> Column:
+    """A parsed JSON value (VARIANT) as a 64-bit integer; NULL for any other JSON type, a quoted number included."""
+    c = F.col(value) if isinstance(value, str) else value
+    return F.when(F.schema_of_variant(c) == "BIGINT", F.try_variant_get(c, "$", "long"))
+
+
+def mentioned_ids(mentions: Column | str = "entities.user_mentions") -> Column:
+    """The distinct ids of the users that a status mentions; [] if none."""
+    c = F.col(mentions) if isinstance(mentions, str) else mentions
+    ids = F.transform(F.try_variant_get(c, "$", "array<variant>"), lambda m: json_long(F.try_variant_get(m, "$.id", "variant")))
+    return F.coalesce(F.array_distinct(F.filter(ids, lambda i: i.isNotNull())), F.array().cast("array<bigint>"))

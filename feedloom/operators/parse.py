@@ -24,8 +24,8 @@ MALFORMED_MODES = ("drop", "keep", "fail")
 #: Status columns that ``parse_messages`` adds, in order.
 STATUS_FIELDS = [f.name for f in STATUS_SCHEMA.fields]
 
-#: Text members that may hold any JSON value.
-ANY_JSON = ("id", "delete", "limit")
+#: Members that may hold any JSON value.
+ANY_JSON = ("id", "delete", "limit", "user_mentions", "retweeted_status")
 
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 
@@ -68,8 +68,8 @@ def decode_value(df: DataFrame, value: str = "value", out: str = "value_text") -
     return df.withColumn(out, decode_utf8(value))
 
 
-def parse_messages(df: DataFrame, message: str = "value_text", keep: list[str] | None = None) -> DataFrame:
-    """Parse each message into the status fields of ``STATUS_SCHEMA``.
+def parse_messages(df: DataFrame, message: str = "value_text", keep: list[str] | None = None, schema: T.StructType = STATUS_SCHEMA) -> DataFrame:
+    """Parse each message into the status fields of ``schema``, which may add to ``STATUS_SCHEMA`` (see ``with_json_members``).
 
     Returns ``keep`` (default: all input columns), the message, the status
     fields and two flags: ``blank`` (NULL, empty or white-space message) and
@@ -81,9 +81,9 @@ def parse_messages(df: DataFrame, message: str = "value_text", keep: list[str] |
     parsed = df.select(
         *keep,
         F.col(message),
-        F.inline(F.array(F.from_json(F.col(message), _with_json_types(STATUS_SCHEMA), _PARSE_OPTIONS))),
+        F.inline(F.array(F.from_json(F.col(message), _with_json_types(schema), _PARSE_OPTIONS))),
     )
-    texts = {f.name: f.dataType for f in STATUS_SCHEMA.fields if f.name not in (*ANY_JSON, CORRUPT) and _holds_text(f.dataType)}
+    texts = {f.name: f.dataType for f in schema.fields if f.name not in (*ANY_JSON, CORRUPT) and _holds_text(f.dataType)}
     wrong = reduce(or_, (_not_text(F.col(name), kind) for name, kind in texts.items()))
     blank = is_blank(message)
     return parsed.withColumns(

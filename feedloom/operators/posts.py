@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedloom.functions.status import MISSING_COUNT, post_columns
 from feedloom.functions.text import decode_utf8
 from feedloom.operators.parse import handle_malformed, parse_messages
-from feedloom.schemas import CORRUPT, POST_COLUMNS
+from feedloom.schemas import CORRUPT, POST_COLUMNS, STATUS_SCHEMA
 
 #: Record columns carried next to a post so it traces back to its record.
 POSITION = ["partition", "offset"]
@@ -50,14 +51,14 @@ def distinct_positions(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def parsed_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def parsed_records(records: DataFrame, keep: list[str] | None = None, schema: T.StructType = STATUS_SCHEMA) -> DataFrame:
     """Decode and parse every record's value; see ``parse_messages``.
 
     ``keep`` names record columns to carry (default: all but the raw value).
     """
     keep = [c for c in (keep if keep is not None else records.columns) if c != "value"]
     decoded = records.select(*keep, decode_utf8("value").alias("value_text"))
-    return parse_messages(decoded, "value_text", keep=keep)
+    return parse_messages(decoded, "value_text", keep=keep, schema=schema)
 
 
 def topic_posts(
@@ -68,6 +69,7 @@ def topic_posts(
     status: list[str | Column] | None = None,
     on_malformed: str = "drop",
     missing_count: int | None = MISSING_COUNT,
+    schema: T.StructType = STATUS_SCHEMA,
 ) -> DataFrame:
     """The post job over topic records, batch or streaming.
 
@@ -75,13 +77,13 @@ def topic_posts(
     drop notices, flatten to the eleven post columns and keep ``language``
     (None keeps every language). ``keep`` names record columns to carry in
     front (e.g. partition, offset); ``status`` names parsed status fields or
-    expressions over them to carry (e.g. ``id``). Redelivered copies are kept.
+    expressions over them to carry (e.g. ``id``); ``schema`` adds members to parse. Redelivered copies are kept.
     With ``keep``, malformed messages are rows too: their post columns are NULL
     and a last column ``_corrupt`` holds their text.
     """
     keep = list(keep or [])
     status = list(status or [])
-    parsed = parsed_records(records, keep=keep)
+    parsed = parsed_records(records, keep=keep, schema=schema)
     parsed = handle_malformed(parsed, on_malformed, position=[c for c in ("topic", *POSITION) if c in keep])
     if on_malformed == "keep":
         columns = [F.when(~F.col("malformed"), c) for c in post_columns(missing_count)]

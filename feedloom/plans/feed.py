@@ -16,7 +16,8 @@ from feedloom.plans.selection import EXAMPLE_TERMS
 from feedloom.plans.tables import feed_lines
 from feedloom.session import new_work_dir
 from feedloom.sources.feed import feed_messages as to_messages
-from feedloom.streaming.runner import run_available_now
+from feedloom.sources.feed import read_feed_files
+from feedloom.streaming.once import append_to_folder
 
 # Reference SQL (DuckDB, tables as views under their names).
 FEED_MESSAGES_SQL = """
@@ -72,19 +73,13 @@ def ingest_rows(messages: DataFrame, spark: SparkSession, terms: Sequence[str] |
     return topic_rows(selected, keep=LINE_KEY)
 
 
-def _publish_to_folder(spark: SparkSession, rows: DataFrame, out: str) -> DataFrame:
-    """Run a streaming publish into a topic folder until caught up, then read it back."""
-    run_available_now(rows, f"{out}/_checkpoint", fmt="parquet", path=f"{out}/topic")
-    return spark.read.parquet(f"{out}/topic")
-
-
 def relay_feed(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Relay every landed message to the post topic unchanged (a Parquet topic folder here).
 
     Runs as a checkpointed stream over the landed lines, so a later call with
     the same ``out`` reads only new files. ``streaming.jobs.publish`` writes to a broker instead.
     """
-    return _publish_to_folder(spark, relay_rows(feed_messages(spark, tables_dir, streaming=True)), out or new_work_dir(spark, "relay-feed"))
+    return append_to_folder(relay_rows(feed_messages(spark, tables_dir, streaming=True)), out or new_work_dir(spark, "relay-feed"))
 
 
 def ingest_feed(
@@ -96,18 +91,32 @@ def ingest_feed(
 ) -> DataFrame:
     """Publish the landed messages selected by terms (or by sample) to the post topic."""
     messages = feed_messages(spark, tables_dir, streaming=True)
-    return _publish_to_folder(spark, ingest_rows(messages, spark, terms, fraction), out or new_work_dir(spark, "ingest-feed"))
+    return append_to_folder(ingest_rows(messages, spark, terms, fraction), out or new_work_dir(spark, "ingest-feed"))
 
 
-def feed_posts(messages: DataFrame, language: str | None = "en") -> DataFrame:
-    """Flat posts straight from feed messages, with file path and line number."""
+def feed_posts(messages: DataFrame, language: str | None = "en", keep: Sequence[str] = LINE_KEY) -> DataFrame:
+    """Flat posts straight from feed messages, after the columns ``keep``."""
     parsed = parsed_messages(messages)
-    return filter_language(flatten_post(filter_has_text(parsed.where(~F.col("malformed"))), keep=LINE_KEY), language)
+    return filter_language(flatten_post(filter_has_text(parsed.where(~F.col("malformed"))), keep=list(keep)), language)
+
+
+def english_posts_from_feed(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """English posts from the landed lines, without going through the topic.
+
+    A checkpointed stream: a later call with the same ``out`` reads only new files.
+    """
+    return append_to_folder(feed_posts(feed_messages(spark, tables_dir, streaming=True)), out or new_work_dir(spark, "feed-posts"))
 
 
-def english_posts_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """English posts from the landed lines, without going through the topic."""
-    return feed_posts(feed_messages(spark, tables_dir))
+def english_posts_from_files(spark: SparkSession, folder: str, out: str | None = None, glob: str = "*") -> DataFrame:
+    """English posts from landed text files, gzip and plain, anywhere under ``folder``.
+
+    Files ending in ``.gz`` are unpacked; ``glob`` selects file names. Only a line
+    feed ends a line. ``file_path`` is the path each post was read from. A
+    checkpointed stream: a later call with the same ``out`` reads only new files.
+    """
+    messages = to_messages(read_feed_files(spark, folder, streaming=True, glob=glob))
+    return append_to_folder(feed_posts(messages, keep=["file_path"]), out or new_work_dir(spark, "file-posts"))
 
 
 def malformed_feed_rows(lines: DataFrame) -> DataFrame:

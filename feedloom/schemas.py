@@ -88,6 +88,18 @@ STATUS_SCHEMA = T.StructType(
     ]
 )
 
+
+
+def with_json_members(schema: T.StructType, *paths: str) -> T.StructType:
+    """``schema`` with more members of any JSON type (VARIANT), such as ``user.id``; one of that name is replaced."""
+    fields = {f.name: f for f in schema.fields}
+    for path in paths:
+        name, _, rest = path.partition(".")
+        kind = with_json_members(fields[name].dataType, rest) if rest else T.VariantType()
+        fields[name] = T.StructField(name, kind)
+    return T.StructType(list(fields.values()))
+
+
 #: The eleven columns of a flat post, in order.
 POST_SCHEMA = T.StructType(
     [

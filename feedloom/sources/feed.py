@@ -36,7 +36,7 @@ def read_feed_files(spark: SparkSession, folder: str, *, streaming: bool = False
     ``streaming``.
     """
     reader = (spark.readStream if streaming else spark.read).format("text").option("lineSep", "\n")
-    reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+    reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).schema("value STRING")
     df = reader.load(folder)
     return df.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_path"))
 

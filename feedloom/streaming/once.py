@@ -42,6 +42,16 @@ def write_once(rows: DataFrame, batch_id: int, folder: str, key: list[str]) -> D
     return spark.read.schema(rows.schema).parquet(f"{folder}/batch={batch_id}")
 
 
+def append_to_folder(rows: DataFrame, out: str) -> DataFrame:
+    """Run a stream until caught up, appending its rows to ``out``, and return all that ``out`` holds.
+
+    For sources that give each row once, such as landed files. ``out`` also keeps
+    the checkpoint: a later call takes in only new files.
+    """
+    run_available_now(rows, f"{out}/_checkpoint", fmt="parquet", path=f"{out}/data")
+    return written(rows.sparkSession, f"{out}/data", rows.schema)
+
+
 def run_to_folder(rows: DataFrame, out: str, key: list[str]) -> DataFrame:
     """Run a stream until caught up, each row once, and return all that ``out`` holds.
 
