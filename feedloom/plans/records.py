@@ -137,14 +137,13 @@ def field_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _keyed_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """English posts and delete notices in one parse, keyed by the status id.
+def keyed_by_status(records: DataFrame) -> DataFrame:
+    """English posts and delete notices in one parse, keyed by the status id; batch or streaming.
 
     ``role`` is 'post' or 'delete'; ``status_id`` is the post's id or the id
     the notice withdraws. Rows without an id are left out.
     """
-    records = topic_records(spark, tables_dir).withColumnRenamed("timestamp", "record_time")
-    parsed = parsed_records(records, keep=[*POSITION, "record_time"]).where(~F.col("malformed"))
+    parsed = parsed_records(records.withColumnRenamed("timestamp", "record_time"), keep=[*POSITION, "record_time"]).where(~F.col("malformed"))
     is_post = F.col("text").isNotNull() & (F.col("lang") == F.lit("en"))
     is_delete = rec.is_notice() & F.col("delete").isNotNull()
     role = F.when(is_post, F.lit("post")).when(is_delete, F.lit("delete"))
@@ -159,7 +158,7 @@ def posts_minus_deleted(spark: SparkSession, tables_dir: str) -> DataFrame:
     One parse and one shuffle: posts and notices are partitioned together by
     status id, and a window over each id tells whether any notice names it.
     """
-    keyed = _keyed_by_status(spark, tables_dir)
+    keyed = keyed_by_status(topic_records(spark, tables_dir))
     deleted = F.max((F.col("role") == "delete").cast("int")).over(Window.partitionBy("status_id"))
     kept = keyed.withColumn("deleted", deleted).where((F.col("role") == "post") & (F.col("deleted") == 0))
     return kept.select(*POSITION, "record_time", F.col("status_id").alias("id"), *POST_COLUMNS).distinct()
@@ -173,7 +172,7 @@ def deleted_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     Redelivered copies collapse after the join, where rows are already
     partitioned by the id.
     """
-    keyed = checkpointed(_keyed_by_status(spark, tables_dir).select(*POSITION, "record_time", "role", "status_id"))
+    keyed = checkpointed(keyed_by_status(topic_records(spark, tables_dir)).select(*POSITION, "record_time", "role", "status_id"))
     posts = keyed.where(F.col("role") == "post").select("status_id", *POSITION, "record_time")
     notices = keyed.where(F.col("role") == "delete").select(
         "status_id",

@@ -16,10 +16,11 @@ from pyspark.sql import types as T
 
 from feedloom.operators.posts import POSITION
 from feedloom.operators.windows import hashtag_window_counts
+from feedloom.plans.records import keyed_by_status
 from feedloom.plans.tables import topic_records
 from feedloom.schemas import RECORD_COLUMNS
 from feedloom.session import new_work_dir
-from feedloom.streaming import jobs
+from feedloom.streaming import jobs, store
 from feedloom.streaming.once import latest_totals, run_to_folder, write_once, write_totals
 from feedloom.streaming.runner import run_available_now
 
@@ -82,6 +83,18 @@ def language_mix_stream(spark: SparkSession, tables_dir: str, out: str | None =
     return _count_stream(spark, posts, count, ["window_start", "language"], out or new_work_dir(spark, "language-mix"))
 
 
+def current_posts(spark: SparkSession, tables_dir: str, out: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+    """A table of English posts by status id: newer versions replace older ones, and a delete notice erases the post.
+
+    A notice counts whether it comes before or after the post, however long the
+    gap. Of a withdrawn post only the id and the time of the notice stay.
+    """
+    out = out or new_work_dir(spark, "current-posts")
+    keyed = keyed_by_status(topic_records(spark, tables_dir, streaming=True, max_files_per_trigger=files_per_batch))
+    run_available_now(keyed, f"{out}/_checkpoint", fmt=None, foreach_batch=lambda batch, k: store.merge_batch(batch, k, out))
+    return store.current_posts(spark, out)
+
+
 def console_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the post job on the console until caught up; report each micro-batch.
 

@@ -45,12 +45,17 @@ def read_kafka_topic(spark: SparkSession, options: Mapping[str, str], *, streami
     return reader.format("kafka").options(**options).load().select(*RECORD_COLUMNS)
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """True when the path names an existing folder (of any Hadoop file system)."""
+def path_exists(spark: SparkSession, path: str, *, folder: bool = False) -> bool:
+    """True when the path names an existing file or folder (of any Hadoop file system); with ``folder``, only a folder."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+    return fs.exists(hpath) and (not folder or fs.getFileStatus(hpath).isDirectory())
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when the path names an existing folder (of any Hadoop file system)."""
+    return path_exists(spark, path, folder=True)
 
 
 def read_topic_dump(

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.functions.status import MISSING_COUNT
+from feedloom.operators.feed import topic_rows
 from feedloom.operators.posts import POSITION, topic_posts
 from feedloom.operators.records import inspect_records
 from feedloom.schemas import POST_COLUMNS, RECORD_COLUMNS
+from feedloom.sources.feed import feed_messages
 from feedloom.streaming.runner import DEFAULT_INTERVAL, start_stream
 
 #: Rows shown per micro-batch by the console sink.
@@ -97,3 +99,8 @@ def publish(
         opts = {"kafka.bootstrap.servers": bootstrap_servers, **(options or {})}
         return start_stream(rows.select("topic", "key", "value"), checkpoint, fmt="kafka", interval=interval, options=opts)
     return start_stream(rows, checkpoint, fmt="parquet", path=path, interval=interval, options=options)
+
+
+def start_feed_relay(lines: DataFrame, checkpoint: str, *, topic: str = "posts", **where: str | Mapping[str, str] | None) -> StreamingQuery:
+    """Relay the messages of landed lines (from ``sources.feed``) to a topic as files land; ``where`` goes to ``publish``."""
+    return publish(topic_rows(feed_messages(lines, keep=[]), topic), checkpoint, **where)
