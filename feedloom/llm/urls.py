@@ -48,13 +48,21 @@ def with_host_and_path(pages: DataFrame, url: str = "url") -> DataFrame:
 
 
 def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Personalised PageRank of each (kind, host) from weighted ``seeds``, over ``edges`` (kind, source, target, share)."""
-    scores = seeds
-    for _ in range(ROUNDS):
-        passed = scores.join(edges, (scores["kind"] == edges["kind"]) & (scores["host"] == edges["source"]))
-        passed = passed.select(scores["kind"], F.col("target").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score"))
-        scores = passed.union(seeds.withColumn("score", F.col("score") * (1 - DAMPING))).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-    return scores
+    """Personalised PageRank of each (kind, host) from weighted ``seeds``, over ``edges`` (kind, source, target, share).
+
+    Scores start from the seeds' own part and only grow, until growth falls below ``TOLERANCE`` of the total.
+    """
+    start = seeds.withColumn("score", F.col("score") * (1 - DAMPING))
+    scores, total = start, 0.0
+    while True:
+        for _ in range(ROUNDS):
+            passed = scores.join(edges, (scores["kind"] == edges["kind"]) & (scores["host"] == edges["source"]))
+            passed = passed.select(scores["kind"], F.col("target").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score"))
+            scores = passed.union(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = saved(scores, "host-scores")
+        before, total = total, scores.agg(F.sum("score")).first()[0] or 0.0
+        if total - before <= TOLERANCE * total:
+            return scores
 
 
 def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = SITE_RULES, *, id_column: str = "page_id") -> DataFrame:

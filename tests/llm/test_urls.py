@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from feedloom.llm.urls import Rule, judge_pages, url_report
+import numpy as np
+
+from feedloom.llm.urls import DAMPING, Rule, judge_pages, spread, url_report
 
 
 def judged(df):
@@ -47,3 +49,23 @@ def test_every_page_is_judged(spark, tables_dir):
     assert rows.count() == spark.read.parquet(f"{tables_dir}/pages.parquet").count()
     assert rows.filter("verdict NOT IN ('allow', 'block') OR verdict IS NULL").count() == 0
     assert "Python" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_scores_solve_their_equations(spark):
+    rng, n = np.random.default_rng(4), 40
+    links = np.where(rng.random((n, n)) < 0.06, rng.random((n, n)), 0)
+    links[np.arange(20, 40), np.arange(19, 39)] = 1  # a chain longer than one run of rounds
+    links /= np.maximum(links.sum(axis=1, keepdims=True), 1e-9)
+    seeds = np.where(rng.random(n) < 0.2, 3.0, 0.0)
+    edges = spark.createDataFrame([("allow", str(a), str(b), float(links[a, b])) for a, b in np.argwhere(links)], "kind string, source string, target string, share double")
+    own = spark.createDataFrame([("allow", str(k), float(s)) for k, s in enumerate(seeds) if s], "kind string, host string, score double")
+    expected = np.linalg.solve(np.eye(n) - DAMPING * links.T, (1 - DAMPING) * seeds)
+    found = {int(r["host"]): r["score"] for r in spread(edges, own).collect()}
+    assert np.allclose([found.get(k, 0.0) for k in range(n)], expected, atol=1e-3)
+    assert spread(edges, own.limit(0)).collect() == []
+
+
+def test_empty_and_repeated_pages(spark):
+    pages = spark.createDataFrame([(1, "http://a.net/es/", "x")] * 2 + [(2, "http://a.net/", None)], "page_id long, url string, html string")
+    assert judge_pages(pages.limit(0)).collect() == []
+    assert sorted((r["page_id"], r["verdict"]) for r in judge_pages(pages).collect()) == [(1, "block"), (1, "block"), (2, "block")]
