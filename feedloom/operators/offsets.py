@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.session import checkpointed
+
 GROUP_KEY = ["group_id", "topic", "partition"]
 #: The Kafka source's code for a partition's earliest record.
 KAFKA_EARLIEST = -2
@@ -73,3 +75,29 @@ def kafka_starting_offsets(positions: DataFrame, partitions: int = 0) -> dict[in
     driver into the source options.
     """
     return dict.fromkeys(range(partitions), KAFKA_EARLIEST) | {int(r.partition): int(r.position) for r in positions.select("partition", "position").collect()}
+
+
+def lag_history(records: DataFrame, commits: DataFrame, slice_seconds: int = 3600) -> DataFrame:
+    """For each commit: how many records had ``arrived`` by then, how many of them were ``pending``, and ``oldest_pending``.
+
+    Records are summed up by slices of time. A slice that lies wholly before the
+    commit and on one side of its offset is counted from its sum; only the others,
+    one or two a commit when offsets rise with time, are compared record by record.
+    Repeated commits and copies of a record count once.
+    """
+    key, slice_of = ["topic", "partition", "slice"], lambda time: F.floor(F.unix_seconds(time) / slice_seconds)
+    commits = commits.select("group_id", "topic", "partition", "next_offset", "committed_at").distinct()
+    places = checkpointed(records.select("topic", "partition", "offset", "timestamp").distinct().withColumn("slice", slice_of("timestamp")))
+    slices = places.groupBy(*key).agg(
+        F.count("*").alias("n"), F.min("offset").alias("low"), F.max("offset").alias("high"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
+    )
+    met = commits.join(slices, ["topic", "partition"]).where("first <= committed_at")
+    before, behind, ahead = F.col("last") <= F.col("committed_at"), F.col("high") < F.col("next_offset"), F.col("low") >= F.col("next_offset")
+    whole = before & (behind | ahead)
+    sums = met.where(whole).select(*commits.columns, F.col("n").alias("arrived"), F.when(ahead, F.col("n")).otherwise(0).alias("pending"), F.when(ahead, F.col("first")).alias("oldest"))
+    rows = met.where(~whole).select(*commits.columns, "slice").join(places, key).where("timestamp <= committed_at")
+    open_ = F.col("offset") >= F.col("next_offset")
+    single = rows.select(*commits.columns, F.lit(1).cast("long").alias("arrived"), open_.cast("long").alias("pending"), F.when(open_, F.col("timestamp")).alias("oldest"))
+    none = commits.select("*", F.lit(0).cast("long").alias("arrived"), F.lit(0).cast("long").alias("pending"), F.lit(None).cast("timestamp").alias("oldest"))
+    found = sums.select(*none.columns).union(single.select(*none.columns)).union(none).groupBy(*commits.columns)
+    return found.agg(F.sum("arrived").alias("arrived"), F.sum("pending").alias("pending"), F.min("oldest").alias("oldest_pending"))

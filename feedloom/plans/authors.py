@@ -10,14 +10,10 @@ from feedloom.operators import influence
 from feedloom.operators.posts import POSITION, topic_posts
 from feedloom.operators.sessions import author_sessions as find_sessions
 from feedloom.plans.tables import topic_records
-from feedloom.schemas import STATUS_SCHEMA, with_json_members
+from feedloom.schemas import AUTHOR_SCHEMA, MENTION_SCHEMA
 from feedloom.session import new_work_dir
 from feedloom.streaming.once import run_to_folder
 
-#: Statuses with the JSON type of their author's id, so that only a 64-bit integer counts as one.
-AUTHOR_SCHEMA = with_json_members(STATUS_SCHEMA, "user.id")
-MENTION_SCHEMA = with_json_members(AUTHOR_SCHEMA, "entities.user_mentions")
-
 
 def author_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800, out: str | None = None) -> DataFrame:
     """Each author's sessions: runs of posts, in any language, without a pause longer than the gap.

@@ -57,6 +57,11 @@ def pending_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return off.pending_records(topic_records(spark, tables_dir, topic=None), positions)
 
 
+def consumer_lag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """At each commit of a consumer group: how many records it had still to read, and since when."""
+    return off.lag_history(topic_records(spark, tables_dir, topic=None), offset_commits(spark, tables_dir))
+
+
 def resume_stream(
     spark: SparkSession,
     tables_dir: str,

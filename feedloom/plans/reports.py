@@ -15,11 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions.status import MISSING_COUNT
+from feedloom.functions.status import MISSING_COUNT, json_long
 from feedloom.functions.text import word_score
+from feedloom.operators import trends
 from feedloom.operators.posts import POSITION, topic_posts
 from feedloom.operators.windows import hashtag_window_counts, window_start
+from feedloom.plans.posts import distinct_english_posts
 from feedloom.plans.tables import topic_records
+from feedloom.schemas import AUTHOR_SCHEMA, POST_COLUMNS
 
 #: Relative standard deviation of the distinct-author sketch.
 AUTHOR_SKETCH_RSD = 0.01
@@ -115,3 +118,45 @@ def posts_per_minute_by_language(spark: SparkSession, tables_dir: str) -> DataFr
     posts = _posts(spark, tables_dir, ["created_at", "language", "possibly_sensitive"], language=None)
     minutes = posts.where(F.col("created_at").isNotNull()).groupBy(window_start("created_at", "1 minute").alias("window_start"), "language")
     return minutes.agg(F.count(F.lit(1)).alias("posts"), F.count_if(F.col("possibly_sensitive")).alias("sensitive"))
+
+
+def trending_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags of English posts used more in an hour than in any of the 24 hours before it."""
+    return trends.trending(hashtag_window_counts(_posts(spark, tables_dir, ["created_at", "hashtags"]), "1 hour"))
+
+
+def hashtag_sets(spark: SparkSession, tables_dir: str, min_posts: int = 5) -> DataFrame:
+    """Hashtags used together: every combination that at least ``min_posts`` distinct English posts carry."""
+    return trends.frequent_sets(distinct_english_posts(spark, tables_dir), min_posts)
+
+
+def feed_mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and distinct authors by language, country and sensitivity, with every subtotal.
+
+    ``by_language``, ``by_country`` and ``by_sensitive`` say which columns a row is
+    about, so that posts without a language differ from posts of all languages.
+    Posts are first counted by author, so the eight groupings read far fewer rows.
+    """
+    parts = {"by_language": "language", "by_country": "country_name", "by_sensitive": "possibly_sensitive"}
+    posts = topic_posts(topic_records(spark, tables_dir), language=None, keep=POSITION, status=[json_long("user.id").alias("author_id")], schema=AUTHOR_SCHEMA)
+    by_author = posts.select(*POSITION, *parts.values(), "author_id").distinct().groupBy(*parts.values(), "author_id").agg(F.count("*").alias("posts"))
+    mix = by_author.cube(*parts.values()).agg(
+        *((F.grouping(c) == 0).alias(name) for name, c in parts.items()), F.sum("posts").alias("posts"), F.count_distinct("author_id").alias("authors")
+    )
+    return mix.select(*parts.values(), *parts, "posts", "authors")
+
+
+def replay_differences(original: DataFrame, replay: DataFrame) -> DataFrame:
+    """Posts that two topics' records hold in different numbers: ``missing`` in the replay, or ``extra`` there.
+
+    Posts are the same if their id and all post columns are; where they stand and
+    when they came does not matter. Copies of a record count once.
+    """
+    columns = ["id", *POST_COLUMNS]
+
+    def counted(records: DataFrame, sign: int) -> DataFrame:
+        posts = topic_posts(records, language=None, keep=POSITION, status=["id"]).select(*POSITION, *columns).distinct()
+        return posts.select(*columns, F.lit(sign).alias("sign"))
+
+    more = counted(original, 1).union(counted(replay, -1)).groupBy(*columns).agg(F.sum("sign").alias("more")).where("more != 0")
+    return more.select(*columns, F.greatest("more", F.lit(0)).cast("long").alias("missing"), F.greatest(-F.col("more"), F.lit(0)).cast("long").alias("extra"))

@@ -8,22 +8,31 @@ under the session's checkpoint folder.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedloom.operators.posts import POSITION
+from feedloom.functions.status import json_long
+from feedloom.operators.posts import POSITION, topic_posts
 from feedloom.operators.windows import hashtag_window_counts
 from feedloom.plans.records import keyed_by_status
 from feedloom.plans.tables import topic_records
-from feedloom.schemas import RECORD_COLUMNS
+from feedloom.schemas import AUTHOR_SCHEMA, RECORD_COLUMNS
 from feedloom.session import new_work_dir
-from feedloom.streaming import jobs, store
+from feedloom.streaming import audience, jobs, store
 from feedloom.streaming.once import latest_totals, run_to_folder, write_once, write_totals
 from feedloom.streaming.runner import run_available_now
 
+#: Two weeks, one of them, and a day's campaign.
+EXAMPLE_PERIODS = (
+    (datetime(2026, 3, 1, tzinfo=UTC), datetime(2026, 3, 15, tzinfo=UTC)),
+    (datetime(2026, 3, 2, tzinfo=UTC), datetime(2026, 3, 9, tzinfo=UTC)),
+    (datetime(2026, 3, 5, 6, tzinfo=UTC), datetime(2026, 3, 5, 18, tzinfo=UTC)),
+)
+
 
 def archive_topic(spark: SparkSession, tables_dir: str, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Copy the post topic's raw records into a Parquet folder, exactly once."""
@@ -95,6 +104,23 @@ def current_posts(spark: SparkSession, tables_dir: str, out: str | None = None,
     return store.current_posts(spark, out)
 
 
+def audience_by_period(
+    spark: SparkSession, tables_dir: str, periods: Sequence[tuple[datetime, datetime]] = EXAMPLE_PERIODS, out: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Posts, distinct authors and follower quantiles of English posts over any periods of whole UTC hours.
+
+    The posts are summed up by hour as they stream in; a later call with the same
+    ``out`` adds only new ones and may ask for other periods. Authors and quantiles
+    are close estimates, see ``streaming.audience``.
+    """
+    out = out or new_work_dir(spark, "audience")
+    status = [json_long("user.id").alias("author_id"), F.col("user.followers_count").alias("followers")]
+    posts = topic_posts(topic_records(spark, tables_dir, streaming=True, max_files_per_trigger=files_per_batch), keep=POSITION, status=status, schema=AUTHOR_SCHEMA)
+    posts = posts.where(F.col("created_at").isNotNull()).select("partition", "created_at", "author_id", "followers", "offset")
+    run_available_now(posts, f"{out}/_checkpoint", fmt=None, foreach_batch=lambda batch, k: audience.add_hours(batch, k, out))
+    return audience.audience(spark, out, periods)
+
+
 def console_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the post job on the console until caught up; report each micro-batch.
 

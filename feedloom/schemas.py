@@ -100,6 +100,11 @@ def with_json_members(schema: T.StructType, *paths: str) -> T.StructType:
     return T.StructType(list(fields.values()))
 
 
+#: Statuses with the JSON type of their author's id, so that only a 64-bit integer counts as one.
+AUTHOR_SCHEMA = with_json_members(STATUS_SCHEMA, "user.id")
+#: The same with the users that a status mentions.
+MENTION_SCHEMA = with_json_members(AUTHOR_SCHEMA, "entities.user_mentions")
+
 #: The eleven columns of a flat post, in order.
 POST_SCHEMA = T.StructType(
     [
