@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.saved import saved
 
-#: Share of a host's score that it passes on, and how often scores are passed on.
+#: Share of a host's score that it passes on, and how often scores are passed on between two looks at them.
 DAMPING, ROUNDS = 0.85, 8
+#: Growth of all scores, as a share of them, at which they count as settled.
+TOLERANCE = 1e-5
 LINKED_HOST = r"""(?i)(?:href|src)\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 
 
