@@ -8,8 +8,11 @@ from datetime import datetime, timedelta, timezone
 import bruteforce as bf
 import pytest
 
+from feedloom.functions.status import json_long
+from feedloom.operators.posts import topic_posts
 from feedloom.operators.sessions import author_sessions as find_sessions
 from feedloom.plans.authors import author_sessions
+from feedloom.schemas import AUTHOR_SCHEMA
 
 
 def naive(t):
@@ -53,3 +56,12 @@ def test_author_sessions_of_the_topic(spark, tables_dir, tmp_path):
     want = sessions(posts.values(), timedelta(minutes=30))
     assert collected(author_sessions(spark, tables_dir, out=str(tmp_path))) == want != []
     assert collected(author_sessions(spark, tables_dir, out=str(tmp_path))) == want
+
+
+def test_only_whole_numbers_are_author_ids(spark):
+    """Made-up messages: ids of other JSON types count as none."""
+    ids = ["7", "-7", '"7"', "7.5", "true", "null", "{}", str(2**63)]
+    messages = [(0, k, f'{{"text":"a","user":{{"id":{i}}}}}'.encode()) for k, i in enumerate(ids)]
+    records = spark.createDataFrame(messages, "partition int, offset long, value binary")
+    posts = topic_posts(records, language=None, keep=["offset"], status=[json_long("user.id").alias("author_id")], schema=AUTHOR_SCHEMA)
+    assert {r["offset"]: r["author_id"] for r in posts.collect()} == {0: 7, 1: -7} | dict.fromkeys(range(2, 8))

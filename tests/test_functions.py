@@ -23,26 +23,26 @@ def flat(spark, messages, language="en"):
     return filter_language(flatten_post(filter_has_text(parsed)), language).collect()
 
 
-def test_reference_case_all_eleven_columns(spark):
+def test_all_eleven_columns(spark):
     message = (
-        '{"created_at": "Wed Oct 11 20:19:24 +0000 2017", "text": "This is a test tweet", "lang": "en",'
-        ' "favorite_count": 13, "retweet_count": 123, "possibly_sensitive": false,'
-        ' "user": {"name": "testuser", "followers_count": 456}, "place": {"country": "United Kingdom"},'
-        ' "entities": {"hashtags": [{"text": "#hashtag1"}, {"text": "#hashtag2"}]}}'
+        '{"created_at": "Tue Mar 03 23:59:07 -0130 2026", "text": "Ferries run again &amp; on time", "lang": "en",'
+        ' "favorite_count": 8, "retweet_count": 2, "possibly_sensitive": true,'
+        ' "user": {"name": "Harbour Desk", "followers_count": 9071}, "place": {"name": "Leith", "country": "Scotland"},'
+        ' "entities": {"hashtags": [{"text": "ferry"}, {"text": "Leith"}]}}'
     )
     (row,) = flat(spark, [message])
     assert row.asDict() == {
-        "username": "testuser",
-        "follower_count": 456,
-        "hashtags": ["#hashtag1", "#hashtag2"],
-        "created_at": datetime(2017, 10, 11, 20, 19, 24),
+        "username": "Harbour Desk",
+        "follower_count": 9071,
+        "hashtags": ["ferry", "Leith"],
+        "created_at": datetime(2026, 3, 4, 1, 29, 7),
         "language": "en",
-        "possibly_sensitive": False,
-        "place_name": None,
-        "country_name": "United Kingdom",
-        "favourite_count": 13,
-        "retweet_count": 123,
-        "text": "This is a test tweet",
+        "possibly_sensitive": True,
+        "place_name": "Leith",
+        "country_name": "Scotland",
+        "favourite_count": 8,
+        "retweet_count": 2,
+        "text": "Ferries run again & on time",
     }
 
 
