@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -198,10 +198,12 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     is counted anew where it exists. Documents without words are left out. What is
     taken of rows that share both doc_id and text stands under one of them.
     """
+    key = [F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("_id")]  # with the text's hash, an id of -1 and none mean the same text
     spans = mix_sources(documents)[1].withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("uses").cast("int"))))
-    spans = spans.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "pass").agg(F.collect_list(F.struct("first", "last")).alias("_spans"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    mixed = documents.dropDuplicates(["doc_id", "text"]).join(spans, same).withColumn("text", _stretches("text", "_spans"))
+    spans = spans.groupBy(*key, F.col("text_hash").alias("_hash"), "pass").agg(F.collect_list(F.struct("first", "last")).alias("_spans"))
+    rows = documents.select(*key, F.xxhash64("text").alias("_hash"), *documents.columns)
+    one = F.row_number().over(Window.partitionBy("_id", "_hash").orderBy("_id")) == 1  # dealt out as the join needs it: texts move once
+    mixed = rows.withColumn("_one", one).filter("_one").join(spans, ["_id", "_hash"]).withColumn("text", _stretches("text", "_spans"))
     if "n_chars" in documents.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return mixed.select(documents.columns)
