@@ -1,19 +1,22 @@
 """An interpolated modified Kneser-Ney bigram model, counted in Spark and mapped into memory by the workers that score.
 
 Words are 64-bit hashes. Tasks count the word pairs of their texts and deal them
-out by the first word's hash; one task a part merges them and writes a file of
-sorted arrays into the shared checkpoint folder. Workers map these files, so a
-worker's memory does not grow with the model. The folder must be mounted on all
-workers under the same path.
+out in parts. One task a part merges them and writes a file of sorted arrays into
+the shared checkpoint folder; what a word's pairs add up to is merged by word in
+the same way. Workers map the files they need, so a worker's memory does not grow
+with the model. The folder must be mounted on all workers under the same path.
+
+The number of parts grows with the texts. A part holds pairs by bits of both
+words, so that the pairs of one very common word are spread over many parts.
 """
 
 from __future__ import annotations
 
-import mmap
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from urllib.parse import urlparse
 
 import numpy as np
@@ -25,27 +28,36 @@ from feedloom.llm.saved import saved
 from feedloom.llm.words import Words, fold_case, mix, split_words, text_slices
 from feedloom.session import new_work_dir
 
-#: Parts of the model by the top bits of a hash. One task sorts the distinct pairs of a part.
-PART_BITS = 8
+#: Bits of the first word that choose a part. Bits of the second word are added as texts grow.
+FIRST_BITS = 8
+#: Bytes of text whose pairs a part holds at most, about. A task takes some eight times as much memory.
+PART_BYTES = 16 << 20
 #: Tokens that a task counts before it deals them out.
 COUNT_TOKENS = 4_000_000
-BEGIN, END = mix(np.array([1, 2], np.uint64))
+#: Files that a worker keeps mapped.
+MAPPED_FILES = 16_384
+#: Stands after each text, and before each as well.
+END = mix(np.array([2], np.uint64))[0]
 
-_PART = np.uint64(64 - PART_BITS)
-#: Arrays in the files. In the second, the last two have a value for each pair, the others one for each context.
-WORD_FILE = (("word", "<u8"), ("count", "<i8"), ("contexts", "<i8"))
-PAIR_FILE = (("context", "<u8"), ("total", "<i8"), ("start", "<i8"), ("ones", "<i4"), ("twos", "<i4"), ("more", "<i4"), ("next", "<u4"), ("count", "<u4"))
+_PAIR_STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Rows of the files: a pair's key and count; a word, its count, the words before it, and how many words follow it once, twice and more often.
+_PAIR_ROWS, _WORD_ROWS = 2, 6
+_DEALT = "part int, packed binary, sizes array<long>"
+_DEALT_FIELDS = pa.schema([("part", pa.int32()), ("packed", pa.binary()), ("sizes", pa.list_(pa.int64()))])
 
 
-def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens with an end after each text, what stands before each, and where each text begins."""
+def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens with an end after each text, and where each text begins."""
     ends = np.cumsum(words.counts)
-    tokens = np.insert(words.hash, ends, END)
-    starts = ends - words.counts + np.arange(words.rows)
+    return np.insert(words.hash, ends, END), ends - words.counts + np.arange(words.rows)
+
+
+def _before(tokens: np.ndarray, starts: np.ndarray, end: int | np.uint64 = END) -> np.ndarray:
+    """What stands before each token."""
     before = np.empty_like(tokens)
     before[1:] = tokens[:-1]
-    before[starts] = BEGIN
-    return tokens, before, starts
+    before[starts] = end
+    return before
 
 
 def _runs(*sorted_columns: np.ndarray) -> np.ndarray:
@@ -55,114 +67,117 @@ def _runs(*sorted_columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(turns)
 
 
-def _merge(columns: tuple[np.ndarray, ...], counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct rows of the columns in order, and the sum of their counts."""
-    order = np.lexsort(columns[::-1])
-    columns, counts = tuple(c[order] for c in columns), counts[order]
-    first = _runs(*columns)
-    return *(c[first] for c in columns), np.add.reduceat(counts, first) if len(first) else counts
+def _summed(keys: np.ndarray, *columns: np.ndarray) -> np.ndarray:
+    """Distinct keys in order, and the sums of each column."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = _runs(keys)
+    return np.stack([keys[first], *(np.add.reduceat(c[order].astype(np.uint64), first) for c in columns)])
 
 
-def _planes(values: np.ndarray, keep: int = 8) -> bytes:
-    """The ``keep`` highest bytes of 64-bit values, byte by byte, which compresses well."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - keep :].T).tobytes()
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first * _PAIR_STEP + second
 
 
-def _from_planes(data: bytes, keep: int = 8) -> np.ndarray:
-    found = np.frombuffer(data, np.uint8).reshape(keep, -1)
-    values = np.zeros((found.shape[1], 8), np.uint8)
-    values[:, 8 - keep :] = found.T
-    return values.view("<u8")[:, 0]
+def _pair_parts(first: np.ndarray, second: np.ndarray, bits: int) -> np.ndarray:
+    return ((first >> np.uint64(64 - FIRST_BITS)) << np.uint64(bits) | (second & np.uint64((1 << bits) - 1))).astype(np.int64)
 
 
-def _dealt(kind: str, first: np.ndarray, second: np.ndarray | None, counts: np.ndarray) -> pa.RecordBatch:
-    """Sorted counts as one row a part. Of the second column the top 40 bits are kept."""
-    cuts = np.searchsorted(first >> _PART, np.arange((1 << PART_BITS) + 1, dtype=np.uint64))
-    rows = []
-    for part, (at, to) in enumerate(zip(cuts, cuts[1:], strict=False)):
-        if to > at:
-            own = np.diff(first[at:to], prepend=np.uint64(0))
-            rows.append((kind, part, _planes(own), _planes(second[at:to], 5) if second is not None else b"", _planes(counts[at:to].astype(np.uint64))))
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _DEALT_TYPES, strict=True)], ["kind", "part", "first", "second", "n"])
+def _word_parts(words: np.ndarray, bits: int) -> np.ndarray:
+    return (words >> np.uint64(64 - FIRST_BITS - bits)).astype(np.int64)
 
 
-_DEALT_TYPES = (pa.string(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
-_DEALT = "kind string, part int, first binary, second binary, n binary"
+def _packed(columns: np.ndarray) -> bytes:
+    """64-bit columns byte by byte, which compresses well; the first, in order, as differences."""
+    columns = np.vstack([np.diff(columns[0], prepend=np.uint64(0))[None], columns[1:]]).astype("<u8")
+    return np.ascontiguousarray(columns.view(np.uint8).reshape(*columns.shape, 8).transpose(0, 2, 1)).tobytes()
 
 
-def _gathered(table: pa.Table) -> tuple[np.ndarray, np.ndarray | None, np.ndarray]:
-    rows = table.to_pylist()
-    join = lambda name, read: np.concatenate([np.zeros(0, np.uint64), *(read(r[name]) for r in rows)])
-    second = join("second", lambda b: _from_planes(b, 5)) if any(r["second"] for r in rows) else None
-    return join("first", lambda b: np.cumsum(_from_planes(b), dtype=np.uint64)), second, join("n", _from_planes).astype(np.int64)
+def _unpacked(packed: pa.ChunkedArray, columns: int) -> np.ndarray:
+    found = []
+    for data in packed:
+        planes = np.frombuffer(data.as_buffer(), np.uint8).reshape(columns, 8, -1)
+        values = planes.transpose(0, 2, 1).copy().view("<u8")[:, :, 0]
+        values[0] = np.cumsum(values[0], dtype=np.uint64)
+        found.append(values)
+    return np.concatenate(found, axis=1)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For mapInArrow: word and pair counts of the texts, dealt out in parts."""
+def _dealt(parts: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each part; ``parts`` are in order."""
+    cuts = _runs(parts)
+    packed = [_packed(columns[:, at:to]) for at, to in zip(cuts, [*cuts[1:], len(parts)], strict=True)]
+    return pa.record_batch([pa.array(parts[cuts], pa.int32()), pa.array(packed, pa.binary()), pa.nulls(len(cuts), pa.list_(pa.int64()))], schema=_DEALT_FIELDS)
 
-    def deal() -> Iterator[pa.RecordBatch]:
-        tokens, before = (np.concatenate(x) for x in zip(*held, strict=True))
-        ones = np.ones(len(tokens), np.int64)
-        word, n = _merge((tokens,), ones)
-        yield _dealt("words", word, None, n)
-        yield _dealt("pairs", *_merge((before, tokens), ones))
 
-    held, size = [], 0
-    for batch in batches:
-        for _, data, bounds in text_slices(batch, "text"):
-            held.append(_tokens(split_words(fold_case(data), bounds))[:2])
-            size += len(held[-1][0])
-            if size >= COUNT_TOKENS:
-                yield from deal()
-                held, size = [], 0
-    if held:
-        yield from deal()
+def _count(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For mapInArrow: how often each pair of words stands in the texts, dealt out in parts."""
 
+    def deal(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        second, first = (np.concatenate(x) for x in zip(*held, strict=True))
+        parts = _pair_parts(first, second, bits)
+        order = np.lexsort((second, first, parts) if bits else (second, first))
+        parts, first, second = parts[order], first[order], second[order]
+        at = _runs(first, second)
+        return _dealt(parts[at], np.stack([first[at], second[at], np.diff(at, append=len(first)).astype(np.uint64)]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for _, data, bounds in text_slices(batch, "text"):
+                tokens, starts = _tokens(split_words(fold_case(data), bounds))
+                held.append((tokens, _before(tokens, starts)))
+                size += len(tokens)
+                if size >= COUNT_TOKENS:
+                    yield deal(held)
+                    held, size = [], 0
+        if held:
+            yield deal(held)
 
-def _write(path: str, arrays: list[np.ndarray]) -> None:
+    return run
+
+
+def _write(path: str, rows: np.ndarray) -> None:
     """Write a file at once, so that a repeated task does no harm."""
     own = f"{path}.{uuid.uuid4().hex}"
     with open(own, "wb") as file:
-        for array in arrays:
-            file.write(np.ascontiguousarray(array).tobytes())
+        file.write(np.ascontiguousarray(rows, "<u8"))
     os.replace(own, path)
 
 
-def _of_counts(counts: np.ndarray) -> list[int]:
-    return [int((counts == k).sum()) for k in (1, 2, 3, 4)]
+def _sizes(counts: np.ndarray, *more: int) -> pa.Table:
+    """How many counts there are, how many are 1, 2, 3 and 4, and ``more``."""
+    sizes = [len(counts), *(int((counts == k).sum()) for k in (1, 2, 3, 4)), *more]
+    return pa.table([pa.array([-1], pa.int32()), pa.array([b""], pa.binary()), pa.array([sizes], pa.list_(pa.int64()))], schema=_DEALT_FIELDS)
 
 
-def _write_pairs(folder: str):
-    """For applyInArrow: write a part's pairs; return its sizes, and in how many contexts each word stands."""
+def _write_pairs(folder: str, bits: int) -> Callable[[pa.Table], pa.Table]:
+    """For applyInArrow: write a part's pairs; return its sizes, and what its pairs add up to for each word."""
 
     def run(table: pa.Table) -> pa.Table:
-        part = table.column("part")[0].as_py()
-        context, word, n = _gathered(table)
-        context, word, n = _merge((context, word), n)
-        start = _runs(context)
-        several = [np.add.reduceat(n == 1, start, dtype=np.int32), np.add.reduceat(n == 2, start, dtype=np.int32), np.add.reduceat(n > 2, start, dtype=np.int32)]
-        _write(f"{folder}/pairs-{part}", [context[start], np.add.reduceat(n, start), start, *several, (word >> np.uint64(32)).astype("<u4"), n.astype("<u4")])
-        words, contexts = _merge((word,), np.ones(len(word), np.int64))
-        sizes = [len(start), len(n), *_of_counts(n)]
-        found = pa.Table.from_batches([_dealt("contexts", words, None, contexts)])
-        stats = [["sizes"], [part], [np.array(sizes, "<i8").tobytes()], [b""], [b""]]
-        return pa.concat_tables([found, pa.table([pa.array(c, t) for c, t in zip(stats, _DEALT_TYPES, strict=True)], names=found.column_names)])
+        first, second, n = _unpacked(table.column("packed"), 3)
+        keys = _pair_keys(first, second)
+        order = np.argsort(keys)
+        at = _runs(keys[order])
+        n, order = np.add.reduceat(n[order], at), order[at]
+        _write(f"{folder}/pairs-{table.column('part')[0]}", np.stack([keys[order], n]))
+        followed = _summed(first[order], n == 1, n == 2, n > 2)
+        follows = _summed(second[order], n, np.ones(len(n), np.uint64))
+        none = lambda rows, k: np.zeros((k, rows.shape[1]), np.uint64)
+        both = np.hstack([np.vstack([follows, none(follows, 3)]), np.vstack([followed[:1], none(followed, 2), followed[1:]])])
+        words = _summed(*both)
+        return pa.concat_tables([pa.Table.from_batches([_dealt(_word_parts(words[0], bits), words)]), _sizes(n)])
 
     return run
 
 
-def _write_words(folder: str):
-    """For applyInArrow: write a part's words with their counts and numbers of contexts; return its sizes."""
+def _write_words(folder: str) -> Callable[[pa.Table], pa.Table]:
+    """For applyInArrow: write a part's words; return its sizes and number of tokens."""
 
     def run(table: pa.Table) -> pa.Table:
-        part, kinds = table.column("part")[0].as_py(), table.column("kind")
-        word, _, n = _gathered(table.filter(pa.compute.equal(kinds, "words")))
-        word, n = _merge((word,), n)
-        short, _, contexts = _gathered(table.filter(pa.compute.equal(kinds, "contexts")))
-        short, contexts = _merge((short,), contexts)
-        own = contexts[np.searchsorted(short, word >> np.uint64(24) << np.uint64(24))]
-        _write(f"{folder}/words-{part}", [word, n, own])
-        return pa.table({"part": pa.array([part], pa.int32()), "sizes": [[len(word), int(n.sum()), *_of_counts(own)]]})
+        words = _summed(*_unpacked(table.column("packed"), _WORD_ROWS))
+        _write(f"{folder}/words-{table.column('part')[0]}", words)
+        return _sizes(words[2], int(words[1].sum()))
 
     return run
 
@@ -178,74 +193,60 @@ def _discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Model:
-    """Where the files of a model lie, and their sizes and discounts."""
+    """Where the files of a model lie, and its sizes and discounts."""
 
     folder: str
-    words: dict[int, int]
-    pairs: dict[int, tuple[int, int]]
+    bits: int
+    words: int
+    pairs: int
     tokens: int
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     word_spread: float
 
-    def _map(self, name: str, layout: tuple, lengths: list[int]) -> dict[str, np.ndarray]:
-        with open(f"{self.folder}/{name}", "rb") as file:
-            data, found, at = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ), {}, 0
-        for (column, kind), n in zip(layout, lengths, strict=True):
-            found[column] = np.frombuffer(data, kind, n, at)
-            at += found[column].nbytes
-        return found
 
-    def open(self) -> tuple[dict, dict]:
-        """Map all parts into memory: words and pairs, by part."""
-        words = {p: self._map(f"words-{p}", WORD_FILE, [n] * 3) for p, n in self.words.items()}
-        return words, {p: self._map(f"pairs-{p}", PAIR_FILE, [n] * 6 + [m] * 2) for p, (n, m) in self.pairs.items()}
+@lru_cache(MAPPED_FILES)
+def _mapped(path: str, rows: int) -> np.ndarray:
+    """The arrays of a file, mapped into memory; a part without a file is empty."""
+    if not os.path.exists(path):
+        return np.zeros((rows, 0), "<u8")
+    return np.memmap(path, "<u8", "r").reshape(rows, -1)
 
 
-def _by_part(keys: np.ndarray, parts: dict) -> Iterator[tuple[dict, np.ndarray, np.ndarray, np.ndarray]]:
-    """For sorted keys: each part, which keys it has, where, and whether it has them."""
-    cuts = np.searchsorted(keys >> _PART, np.arange((1 << PART_BITS) + 1, dtype=np.uint64))
-    for number, part in parts.items():
-        at = np.arange(cuts[number], cuts[number + 1])
-        if len(at):
-            known = next(iter(part.values()))
-            place = np.minimum(np.searchsorted(known, keys[at]), len(known) - 1)
-            yield part, at, place, known[place] == keys[at]
+def _look_up(files: str, rows: int, parts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """What the files hold for each key, 0 for unknown ones."""
+    found = np.zeros((rows - 1, len(keys)), np.int64)
+    order = np.lexsort((keys, parts))
+    cuts = _runs(parts[order])
+    for at, to in zip(cuts, [*cuts[1:], len(keys)], strict=True):
+        own = order[at:to]
+        known = _mapped(f"{files}-{parts[own[0]]}", rows)
+        if known.shape[1]:
+            place = np.minimum(np.searchsorted(known[0], keys[own]), known.shape[1] - 1)
+            there = known[0][place] == keys[own]
+            found[:, own[there]] = known[1:, place[there]]
+    return found
 
 
-def _score(model: Model):
+def _score(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """For mapInArrow: (id, n_tokens, n_known, base_score, score) of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs = model.open()
-        vocabulary = sum(model.words.values()) + 1
-        distinct = max(1, sum(m for _, m in model.pairs.values()))
+        vocabulary, distinct = model.words + 1, max(1, model.pairs)
         for batch in batches:
             for rows, data, bounds in text_slices(batch, "text"):
-                tokens, before, starts = _tokens(split_words(fold_case(data), bounds))
+                tokens, starts = _tokens(split_words(fold_case(data), bounds))
                 seen, of = np.unique(tokens, return_inverse=True)
-                count, low = np.zeros(len(seen)), np.full(len(seen), model.word_spread / vocabulary)
-                for part, at, place, found in _by_part(seen, words):
-                    count[at] = part["count"][place] * found
-                    contexts = part["contexts"][place] * found
-                    low[at] += (contexts - model.word_discounts[np.minimum(contexts, 3)]) / distinct
-                base = np.log10((count + 0.1) / (model.tokens + 0.1 * vocabulary))[of]
-                chance = low[of]
-                order = np.argsort(before, kind="stable")
-                for part, at, place, found in _by_part(before[order], pairs):
-                    at, place = order[at[found]], place[found]
-                    word = (tokens[at] >> np.uint64(32)).astype(np.uint32)
-                    first, last = part["start"][place], np.append(part["start"], len(part["next"]))[place + 1]
-                    end = last
-                    while (first < last).any():  # binary search, each within the pairs of its context
-                        middle = (first + last) // 2
-                        lower = (first < last) & (part["next"][np.minimum(middle, end - 1)] < word)
-                        first, last = np.where(lower, middle + 1, first), np.where(lower, last, middle)
-                    there = np.minimum(first, end - 1)
-                    n = part["count"][there] * ((first < end) & (part["next"][there] == word))
-                    spread = sum(part[kind][place] * d for kind, d in zip(("ones", "twos", "more"), model.pair_discounts[1:], strict=True))
-                    chance[at] = (n - model.pair_discounts[np.minimum(n, 3)] + spread * chance[at]) / part["total"][place]
-                sums = [np.add.reduceat(x, starts) for x in ((count > 0)[of].astype(np.int64), base, np.log10(chance))]
+                count, contexts, *followers = _look_up(f"{model.folder}/words", _WORD_ROWS, _word_parts(seen, model.bits), seen)
+                base = np.log10((count + 0.1) / (model.tokens + 0.1 * vocabulary))
+                low = model.word_spread / vocabulary + (contexts - model.word_discounts[np.minimum(contexts, 3)]) / distinct
+                spread = sum(n * d for n, d in zip(followers, model.pair_discounts[1:], strict=True))
+                before = _before(of, starts, np.searchsorted(seen, END))
+                first = seen[before]
+                n = _look_up(f"{model.folder}/pairs", _PAIR_ROWS, _pair_parts(first, tokens, model.bits), _pair_keys(first, tokens))[0]
+                total = count[before]  # every occurrence of a word has one after it
+                chance = np.where(total > 0, (n - model.pair_discounts[np.minimum(n, 3)] + spread[before] * low[of]) / np.maximum(total, 1), low[of])
+                sums = [np.add.reduceat(x, starts) for x in ((count > 0)[of].astype(np.int64), base[of], np.log10(chance))]
                 lengths = np.diff(starts, append=len(tokens))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(rows.start, len(starts)), pa.array(lengths), *map(pa.array, sums)],
@@ -255,25 +256,29 @@ def _score(model: Model):
     return run
 
 
-def fit(documents: DataFrame, text_column: str = "text") -> Model:
+def _total_sizes(rows: DataFrame, n: int) -> list[int]:
+    """Sums of the sizes that all parts returned."""
+    return [x or 0 for x in rows.where("part = -1").agg(*(F.sum(F.col("sizes")[k]) for k in range(n))).first()]
+
+
+def fit(documents: DataFrame, text_column: str = "text", *, part_bytes: int = PART_BYTES) -> Model:
     """Count a model over all ``documents``. Null texts count as empty."""
-    spark = documents.sparkSession
-    place = urlparse(new_work_dir(spark, "language-model"))
+    place = urlparse(new_work_dir(documents.sparkSession, "language-model"))
     if place.scheme not in ("", "file"):
         raise ValueError("the checkpoint folder must be mounted on the workers, so that they can map the model into memory")
     os.makedirs(folder := place.path)
-    counted = documents.select(F.col(text_column).alias("text")).mapInArrow(_count, _DEALT)
-    counted = counted.repartition("kind", "part")
-    words = saved(counted.filter("kind = 'words'"), "word-counts")
-    found = saved(counted.filter("kind = 'pairs'").groupBy("part").applyInArrow(_write_pairs(folder), _DEALT), "contexts")
-    pairs = {r["part"]: np.frombuffer(r["first"], "<i8").tolist() for r in found.filter("kind = 'sizes'").select("part", "first").collect()}
-    merged = words.union(found.filter("kind = 'contexts'")).groupBy("part").applyInArrow(_write_words(folder), "part int, sizes array<long>")
-    sizes = {r["part"]: r["sizes"] for r in merged.collect()}  # a row for each part
-    of_pairs, of_words = (np.array([s[2:] for s in own.values()] or [[0] * 4]).sum(axis=0).tolist() for own in (pairs, sizes))
-    discounts, distinct, n_words = _discounts(*of_words), sum(s[1] for s in pairs.values()), sum(s[0] for s in sizes.values())
+    texts = documents.select(F.col(text_column).alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(0, (size // part_bytes).bit_length() - FIRST_BITS)
+    pairs = texts.mapInArrow(_count(bits), _DEALT).groupBy("part").applyInArrow(_write_pairs(folder, bits), _DEALT)
+    pairs = saved(pairs, "word-statistics")
+    words = saved(pairs.where("part >= 0").groupBy("part").applyInArrow(_write_words(folder), _DEALT), "word-sizes")
+    n_pairs, *of_pairs = _total_sizes(pairs, 5)
+    n_words, *of_words, tokens = _total_sizes(words, 6)
+    discounts = _discounts(*of_words)
     kinds = [*of_words[:2], n_words - sum(of_words[:2])]
-    spread = float(np.dot(discounts[1:], kinds)) / distinct if distinct else 1.0
-    return Model(folder, {p: s[0] for p, s in sizes.items()}, {p: tuple(s[:2]) for p, s in pairs.items()}, sum(s[1] for s in sizes.values()), _discounts(*of_pairs), discounts, spread)
+    spread = float(np.dot(discounts[1:], kinds)) / n_pairs if n_pairs else 1.0
+    return Model(folder, bits, n_words, n_pairs, tokens, _discounts(*of_pairs), discounts, spread)
 
 
 def score(documents: DataFrame, model: Model, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
