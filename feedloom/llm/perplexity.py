@@ -34,14 +34,14 @@ FIRST_BITS = 8
 PART_BYTES = 16 << 20
 #: Tokens that a task counts before it deals them out.
 COUNT_TOKENS = 4_000_000
-#: Files that a worker keeps mapped.
-MAPPED_FILES = 16_384
+#: Parts that a task keeps mapped.
+MAPPED_PARTS = 16_384
 #: Stands after each text, and before each as well.
 END = mix(np.array([2], np.uint64))[0]
 
 _PAIR_STEP = np.uint64(0x9E3779B97F4A7C15)
-#: Rows of the files: a pair's key and count; a word, its count, the words before it, and how many words follow it once, twice and more often.
-_PAIR_ROWS, _WORD_ROWS = 2, 6
+#: What is kept of a word: its hash, its count, how many words stand before it, and how many follow it once, twice and more often.
+_WORD_ROWS = 6
 _DEALT = "part int, packed binary, sizes array<long>"
 _DEALT_FIELDS = pa.schema([("part", pa.int32()), ("packed", pa.binary()), ("sizes", pa.list_(pa.int64()))])
 
@@ -52,12 +52,9 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hash, ends, END), ends - words.counts + np.arange(words.rows)
 
 
-def _before(tokens: np.ndarray, starts: np.ndarray, end: int | np.uint64 = END) -> np.ndarray:
-    """What stands before each token."""
-    before = np.empty_like(tokens)
-    before[1:] = tokens[:-1]
-    before[starts] = end
-    return before
+def _before(tokens: np.ndarray) -> np.ndarray:
+    """What stands before each token of whole texts: their last one is an end, and so is what stands before the first."""
+    return np.roll(tokens, 1)
 
 
 def _runs(*sorted_columns: np.ndarray) -> np.ndarray:
@@ -113,24 +110,30 @@ def _dealt(parts: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
 def _count(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """For mapInArrow: how often each pair of words stands in the texts, dealt out in parts."""
 
-    def deal(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        second, first = (np.concatenate(x) for x in zip(*held, strict=True))
-        parts = _pair_parts(first, second, bits)
-        order = np.lexsort((second, first, parts) if bits else (second, first))
-        parts, first, second = parts[order], first[order], second[order]
+    def deal(held: list[np.ndarray]) -> pa.RecordBatch:
+        second = np.concatenate(held)
+        held.clear()
+        first = _before(second)
+        order = np.lexsort((second, first))
+        first, second = first[order], second[order]
+        del order
         at = _runs(first, second)
-        return _dealt(parts[at], np.stack([first[at], second[at], np.diff(at, append=len(first)).astype(np.uint64)]))
+        pairs = np.stack([first[at], second[at], np.diff(at, append=len(first)).astype(np.uint64)])
+        parts = _pair_parts(pairs[0], pairs[1], bits)
+        if bits:
+            order = np.argsort(parts, kind="stable")
+            parts, pairs = parts[order], pairs[:, order]
+        return _dealt(parts, pairs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for _, data, bounds in text_slices(batch, "text"):
-                tokens, starts = _tokens(split_words(fold_case(data), bounds))
-                held.append((tokens, _before(tokens, starts)))
-                size += len(tokens)
+                held.append(_tokens(split_words(fold_case(data), bounds))[0])
+                size += len(held[-1])
                 if size >= COUNT_TOKENS:
                     yield deal(held)
-                    held, size = [], 0
+                    size = 0
         if held:
             yield deal(held)
 
@@ -138,11 +141,15 @@ def _count(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
 
 
 def _write(path: str, rows: np.ndarray) -> None:
-    """Write a file at once, so that a repeated task does no harm."""
-    own = f"{path}.{uuid.uuid4().hex}"
-    with open(own, "wb") as file:
-        file.write(np.ascontiguousarray(rows, "<u8"))
-    os.replace(own, path)
+    """Write the keys and values of a part, each file at once, so that a repeated task does no harm.
+
+    Values take as many bytes as the largest needs.
+    """
+    for name, array in (("keys", rows[0]), ("values", rows[1:].astype(np.min_scalar_type(rows[1:].max())))):
+        own = f"{path}.{uuid.uuid4().hex}"
+        with open(own, "wb") as file:
+            np.save(file, array)
+        os.replace(own, f"{path}.{name}.npy")
 
 
 def _sizes(counts: np.ndarray, *more: int) -> pa.Table:
@@ -205,26 +212,24 @@ class Model:
     word_spread: float
 
 
-@lru_cache(MAPPED_FILES)
-def _mapped(path: str, rows: int) -> np.ndarray:
-    """The arrays of a file, mapped into memory; a part without a file is empty."""
-    if not os.path.exists(path):
-        return np.zeros((rows, 0), "<u8")
-    return np.memmap(path, "<u8", "r").reshape(rows, -1)
+def _mapped(path: str) -> tuple[np.ndarray, np.ndarray] | None:
+    """The keys and values of a part, mapped into memory; None if the model has no such part."""
+    if not os.path.exists(f"{path}.keys.npy"):
+        return None
+    return tuple(np.asarray(np.load(f"{path}.{name}.npy", mmap_mode="r")) for name in ("keys", "values"))
 
 
-def _look_up(files: str, rows: int, parts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def _look_up(mapped: Callable, files: str, values: int, parts: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """What the files hold for each key, 0 for unknown ones."""
-    found = np.zeros((rows - 1, len(keys)), np.int64)
+    found = np.zeros((values, len(keys)), np.int64)
     order = np.lexsort((keys, parts))
     cuts = _runs(parts[order])
     for at, to in zip(cuts, [*cuts[1:], len(keys)], strict=True):
-        own = order[at:to]
-        known = _mapped(f"{files}-{parts[own[0]]}", rows)
-        if known.shape[1]:
-            place = np.minimum(np.searchsorted(known[0], keys[own]), known.shape[1] - 1)
-            there = known[0][place] == keys[own]
-            found[:, own[there]] = known[1:, place[there]]
+        own, part = order[at:to], mapped(f"{files}-{parts[order[at]]}")
+        if part:
+            place = np.minimum(np.searchsorted(part[0], keys[own]), len(part[0]) - 1)
+            there = part[0][place] == keys[own]
+            found[:, own[there]] = part[1][:, place[there]]
     return found
 
 
@@ -232,18 +237,19 @@ def _score(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     """For mapInArrow: (id, n_tokens, n_known, base_score, score) of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mapped = lru_cache(MAPPED_PARTS)(_mapped)
         vocabulary, distinct = model.words + 1, max(1, model.pairs)
         for batch in batches:
             for rows, data, bounds in text_slices(batch, "text"):
                 tokens, starts = _tokens(split_words(fold_case(data), bounds))
                 seen, of = np.unique(tokens, return_inverse=True)
-                count, contexts, *followers = _look_up(f"{model.folder}/words", _WORD_ROWS, _word_parts(seen, model.bits), seen)
+                count, contexts, *followers = _look_up(mapped, f"{model.folder}/words", _WORD_ROWS - 1, _word_parts(seen, model.bits), seen)
                 base = np.log10((count + 0.1) / (model.tokens + 0.1 * vocabulary))
                 low = model.word_spread / vocabulary + (contexts - model.word_discounts[np.minimum(contexts, 3)]) / distinct
                 spread = sum(n * d for n, d in zip(followers, model.pair_discounts[1:], strict=True))
-                before = _before(of, starts, np.searchsorted(seen, END))
+                before = _before(of)
                 first = seen[before]
-                n = _look_up(f"{model.folder}/pairs", _PAIR_ROWS, _pair_parts(first, tokens, model.bits), _pair_keys(first, tokens))[0]
+                n = _look_up(mapped, f"{model.folder}/pairs", 1, _pair_parts(first, tokens, model.bits), _pair_keys(first, tokens))[0]
                 total = count[before]  # every occurrence of a word has one after it
                 chance = np.where(total > 0, (n - model.pair_discounts[np.minimum(n, 3)] + spread[before] * low[of]) / np.maximum(total, 1), low[of])
                 sums = [np.add.reduceat(x, starts) for x in ((count > 0)[of].astype(np.int64), base[of], np.log10(chance))]
