@@ -1,8 +1,10 @@
 """Output folders that take each row once, however a stream is cut into batches.
 
-A batch writes into a folder named after its id and leaves out rows whose key
-an earlier batch has written. No state is held and no time limit applies, so a
-row may arrive at any time. A batch that is retried replaces its own folder.
+A batch leaves out rows whose key an earlier batch has written. No state is held
+and no time limit applies, so a row may arrive at any time. Rows lie in slices of
+offsets or of days, and in these by batch: a batch opens only the slices that its
+own rows fall into, however many batches came before, and a batch that is retried
+replaces what it wrote.
 """
 
 from __future__ import annotations
@@ -12,34 +14,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedloom.sources.topic import path_exists
 from feedloom.streaming.runner import run_available_now
 
+#: Offsets that share all but their lowest bits form a slice.
+SLICE_BITS = 20
+
+_BATCH = T.StructField("batch", T.LongType())
+
 
 def written(spark: SparkSession, folder: str, schema: T.StructType, *, but: int | None = None) -> DataFrame:
     """Rows that batches have written to ``folder``, without those of batch ``but``; none if there is no folder yet."""
     try:
-        rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).parquet(folder)
+        rows = spark.read.schema(T.StructType([*schema.fields, _BATCH])).parquet(folder)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
-    return (rows if but is None else rows.where(F.col("batch") != but)).drop("batch")
+    return (rows if but is None else rows.where(F.col("batch") != but)).select(*schema.names)
+
+
+def _write_slices(rows: DataFrame, batch_id: int, folder: str) -> None:
+    placed = rows.withColumn("batch", F.lit(batch_id)).hint("rebalance", "slice")
+    placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slice", "batch").parquet(folder)
+
+
+def _read_slices(rows: DataFrame, folder: str) -> DataFrame:
+    """What lies in the slices that ``rows`` fall into: the same columns, and ``batch``."""
+    spark, schema = rows.sparkSession, T.StructType([*(f for f in rows.schema.fields if f.name != "slice"), _BATCH])
+    slices = [r["slice"] for r in rows.select("slice").distinct().collect()]  # a number for each slice touched
+    paths = [path for k in slices if path_exists(spark, path := f"{folder}/slice={k}")]
+    return spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*schema.names) if paths else spark.createDataFrame([], schema)
 
 
 def write_once(rows: DataFrame, batch_id: int, folder: str, key: list[str]) -> DataFrame:
     """Write the rows of a batch whose ``key`` is new, and return them as written.
 
-    The last column of ``key`` should grow with time, such as an offset: only
-    earlier rows in the batch's range of it are read.
+    The last column of ``key`` is an offset or another whole number that grows
+    with time: only slices that the batch touches are read.
     """
-    spark, rows = rows.sparkSession, rows.dropDuplicates(key).persist()
+    columns = rows.columns
+    rows = rows.dropDuplicates(key).withColumn("slice", F.shiftright(key[-1], SLICE_BITS)).persist()
     try:
-        first, last = rows.agg(F.min(key[-1]), F.max(key[-1])).first()
-        earlier = written(spark, folder, rows.schema, but=batch_id).where(F.col(key[-1]).between(first, last)).select(*key)
-        rows.join(earlier, key, "left_anti").select(rows.columns).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+        earlier = _read_slices(rows, folder).where(F.col("batch") != batch_id).select(*key)
+        _write_slices(rows.join(earlier, key, "left_anti").select(*columns, "slice"), batch_id, folder)
+        return _read_slices(rows, folder).where(F.col("batch") == batch_id).drop("batch")
     finally:
         rows.unpersist()
-    return spark.read.schema(rows.schema).parquet(f"{folder}/batch={batch_id}")
 
 
 def append_to_folder(rows: DataFrame, out: str) -> DataFrame:
@@ -64,16 +85,21 @@ def run_to_folder(rows: DataFrame, out: str, key: list[str]) -> DataFrame:
 def write_totals(counts: DataFrame, batch_id: int, folder: str, key: list[str]) -> None:
     """Write the new totals of those groups that a batch's ``counts`` change.
 
-    Totals never fall, so the greatest total written by earlier batches is the
-    latest one.
+    The first column of ``key`` is a time: only days that the batch touches are
+    read. Totals never fall, so the greatest total written by earlier batches is
+    the latest one.
     """
     sums = [c for c in counts.columns if c not in key]
-    earlier = written(counts.sparkSession, folder, counts.schema, but=batch_id).groupBy(*key).agg(*(F.max(c).alias(f"_{c}") for c in sums))
-    same = F.lit(True)
-    for c in key:
-        same = same & counts[c].eqNullSafe(earlier[c])
-    totals = counts.join(earlier, same, "left").select(*(counts[c] for c in key), *((counts[c] + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in sums))
-    totals.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+    counts = counts.withColumn("slice", F.floor(F.unix_seconds(key[0]) / 86_400)).persist()
+    try:
+        earlier = _read_slices(counts, folder).where(F.col("batch") != batch_id).groupBy(*key).agg(*(F.max(c).alias(f"_{c}") for c in sums))
+        same = F.lit(True)
+        for c in key:
+            same = same & counts[c].eqNullSafe(earlier[c])
+        totals = counts.join(earlier, same, "left")
+        _write_slices(totals.select(*(counts[c] for c in [*key, "slice"]), *((counts[c] + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in sums)), batch_id, folder)
+    finally:
+        counts.unpersist()
 
 
 def latest_totals(spark: SparkSession, folder: str, schema: T.StructType, key: list[str]) -> DataFrame:
