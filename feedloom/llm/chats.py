@@ -30,6 +30,9 @@ def _problem(tools: tuple[Tool, ...]) -> Column:
             found, fits = kind(f"$.{name}"), f"^{TYPES[wanted]}$"
             wrong = ~F.coalesce(found.rlike(fits), F.lit(name in tool.optional))
             checks.append(F.when((F.col("name") == tool.name) & wrong, f"{name} is not of type {wanted}"))
+        named = F.array(*map(F.lit, tool.required | tool.optional)).cast("array<string>")
+        others = F.array_sort(F.array_except(F.json_object_keys("arguments"), named))
+        checks.append(F.when((F.col("name") == tool.name) & (F.size(others) > 0), F.concat(F.array_join(others, ", "), F.lit(": unknown to the tool"))))
     known = F.coalesce(F.col("name").isin([t.name for t in tools]), F.lit(False))
     return F.coalesce(F.when(~known, "unknown tool"), *checks)
 
@@ -39,15 +42,16 @@ def format_chats(turns: DataFrame, calls: DataFrame, results: DataFrame, tools:
 
     ``turns`` has conv_id, turn, role, text; ``calls`` has conv_id, turn,
     call_id, name, arguments (JSON text); ``results`` has conv_id, turn,
-    call_id, content. Calls and results are joined on conversation and
-    identifier. Sorting a conversation by ``position`` and ``step`` gives a
-    topological order: a turn, then its calls, and each result after its call,
-    wherever it stood before. A result without a call keeps its own turn.
+    call_id, content. Calls and results are hash-joined on conversation and
+    identifier. Sorting a conversation by ``position``, ``call_id`` (null first)
+    and ``step`` gives a topological order: a turn, then its calls, each followed
+    by its result, wherever that stood before. A result without a call keeps its
+    own turn.
 
     Returns conv_id, ``position``, ``step`` (0 turn, 1 call, 2 result), call_id,
     ``problem`` and ``message``, JSON with sorted keys and no spaces. Problems
-    are arguments that break the tool's schema, an unanswered call, and a result
-    without a call. A call_id used again in a conversation is linked with its
+    are arguments that break the tool's schema or that it does not name, an
+    unanswered call, and a result without a call. A call_id used again in a conversation is linked with its
     first turn. Null texts and arguments become JSON null. Other columns are ignored.
     """
     said = turns.select(
@@ -61,7 +65,7 @@ def format_chats(turns: DataFrame, calls: DataFrame, results: DataFrame, tools:
     key = ["conv_id", "call_id"]
     answered = results.groupBy(*key).agg(F.lit(True).alias("answered"))
     called = calls.groupBy(*key).agg(F.min("turn").alias("called"))
-    calls = calls.select(*key, "turn", "name", "arguments").join(answered, key, "left").withColumn("parsed", F.try_parse_json("arguments"))
+    calls = calls.select(*key, "turn", "name", "arguments").join(answered.hint("shuffle_hash"), key, "left").withColumn("parsed", F.try_parse_json("arguments"))
     canonical = F.coalesce(F.to_json("parsed"), F.to_json(F.struct(F.col("arguments").alias("text"))), F.lit("null"))
     text = lambda column: F.coalesce(F.to_json(F.array(column)), F.lit("[null]")).substr(F.lit(2), F.length(F.to_json(F.array(column))) - 2)
     asked = calls.select(
@@ -72,7 +76,7 @@ def format_chats(turns: DataFrame, calls: DataFrame, results: DataFrame, tools:
         F.coalesce(_problem(tools), F.when(F.col("answered").isNull(), "no result")).alias("problem"),
         F.concat(F.lit('{"arguments":'), canonical, F.lit(',"id":'), text("call_id"), F.lit(',"name":'), text("name"), F.lit(',"role":"tool_call"}')).alias("message"),
     )
-    results = results.select(*key, "turn", "content").join(called, key, "left")
+    results = results.select(*key, "turn", "content").join(called.hint("shuffle_hash"), key, "left")
     replied = results.select(
         "conv_id",
         F.coalesce("called", "turn").alias("position"),
