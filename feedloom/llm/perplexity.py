@@ -8,10 +8,12 @@ with the model. The folder must be mounted on all workers under the same path.
 
 The number of parts grows with the texts. A part holds pairs by bits of both
 words, so that the pairs of one very common word are spread over many parts.
+Mapped files are closed at once: a worker may map more of them than it may hold open.
 """
 
 from __future__ import annotations
 
+import mmap
 import os
 import uuid
 from collections.abc import Callable, Iterator
@@ -28,8 +30,10 @@ from feedloom.llm.saved import saved
 from feedloom.llm.words import Words, fold_case, mix, split_words, text_slices
 from feedloom.session import new_work_dir
 
-#: Bits of the first word that choose a part. Bits of the second word are added as texts grow.
-FIRST_BITS = 8
+#: Bits of the first and of the second word that choose a part. More bits of the second word are added as texts grow.
+FIRST_BITS, SECOND_BITS = 6, 2
+#: Bits that choose the part of a single word; as many are added.
+WORD_BITS = FIRST_BITS + SECOND_BITS
 #: Bytes of text whose pairs a part holds at most, about. A task takes some eight times as much memory.
 PART_BYTES = 16 << 20
 #: Tokens that a task counts before it deals them out.
@@ -77,16 +81,17 @@ def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _pair_parts(first: np.ndarray, second: np.ndarray, bits: int) -> np.ndarray:
+    bits += SECOND_BITS
     return ((first >> np.uint64(64 - FIRST_BITS)) << np.uint64(bits) | (second & np.uint64((1 << bits) - 1))).astype(np.int64)
 
 
 def _word_parts(words: np.ndarray, bits: int) -> np.ndarray:
-    return (words >> np.uint64(64 - FIRST_BITS - bits)).astype(np.int64)
+    return (words >> np.uint64(64 - WORD_BITS - bits)).astype(np.int64)
 
 
 def _packed(columns: np.ndarray) -> bytes:
     """64-bit columns byte by byte, which compresses well; the first, in order, as differences."""
-    columns = np.vstack([np.diff(columns[0], prepend=np.uint64(0))[None], columns[1:]]).astype("<u8")
+    columns = np.ascontiguousarray(np.vstack([np.diff(columns[0], prepend=np.uint64(0))[None], columns[1:]]), "<u8")
     return np.ascontiguousarray(columns.view(np.uint8).reshape(*columns.shape, 8).transpose(0, 2, 1)).tobytes()
 
 
@@ -120,10 +125,8 @@ def _count(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
         at = _runs(first, second)
         pairs = np.stack([first[at], second[at], np.diff(at, append=len(first)).astype(np.uint64)])
         parts = _pair_parts(pairs[0], pairs[1], bits)
-        if bits:
-            order = np.argsort(parts, kind="stable")
-            parts, pairs = parts[order], pairs[:, order]
-        return _dealt(parts, pairs)
+        order = np.argsort(parts, kind="stable")
+        return _dealt(parts[order], pairs[:, order])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -148,7 +151,7 @@ def _write(path: str, rows: np.ndarray) -> None:
     for name, array in (("keys", rows[0]), ("values", rows[1:].astype(np.min_scalar_type(rows[1:].max())))):
         own = f"{path}.{uuid.uuid4().hex}"
         with open(own, "wb") as file:
-            np.save(file, array)
+            np.save(file, np.ascontiguousarray(array))
         os.replace(own, f"{path}.{name}.npy")
 
 
@@ -212,11 +215,20 @@ class Model:
     word_spread: float
 
 
+def _map_array(path: str) -> np.ndarray:
+    """An array file mapped into memory, without keeping the file open as ``np.load`` does."""
+    with open(path, "rb") as file:
+        np.lib.format.read_magic(file)
+        shape, _, kind = np.lib.format.read_array_header_1_0(file)
+        data = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False)
+        return np.frombuffer(data, kind, offset=file.tell()).reshape(shape)
+
+
 def _mapped(path: str) -> tuple[np.ndarray, np.ndarray] | None:
     """The keys and values of a part, mapped into memory; None if the model has no such part."""
     if not os.path.exists(f"{path}.keys.npy"):
         return None
-    return tuple(np.asarray(np.load(f"{path}.{name}.npy", mmap_mode="r")) for name in ("keys", "values"))
+    return tuple(_map_array(f"{path}.{name}.npy") for name in ("keys", "values"))
 
 
 def _look_up(mapped: Callable, files: str, values: int, parts: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -275,7 +287,7 @@ def fit(documents: DataFrame, text_column: str = "text", *, part_bytes: int = PA
     os.makedirs(folder := place.path)
     texts = documents.select(F.col(text_column).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = max(0, (size // part_bytes).bit_length() - FIRST_BITS)
+    bits = max(0, (size // part_bytes).bit_length() - WORD_BITS)
     pairs = texts.mapInArrow(_count(bits), _DEALT).groupBy("part").applyInArrow(_write_pairs(folder, bits), _DEALT)
     pairs = saved(pairs, "word-statistics")
     words = saved(pairs.where("part >= 0").groupBy("part").applyInArrow(_write_words(folder), _DEALT), "word-sizes")
