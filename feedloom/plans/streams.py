@@ -19,7 +19,7 @@ from feedloom.functions.status import json_long
 from feedloom.operators.posts import POSITION, topic_posts
 from feedloom.operators.windows import hashtag_window_counts
 from feedloom.plans.records import keyed_by_status
-from feedloom.plans.tables import topic_records
+from feedloom.plans.tables import record_batches, topic_records
 from feedloom.schemas import AUTHOR_SCHEMA, RECORD_COLUMNS
 from feedloom.session import new_work_dir
 from feedloom.streaming import audience, jobs, store
@@ -67,13 +67,13 @@ def _count_stream(spark: SparkSession, posts: DataFrame, count: Callable[[DataFr
     return latest_totals(spark, f"{out}/totals", schema, key)
 
 
-def hashtag_counts_stream(spark: SparkSession, tables_dir: str, out: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+def hashtag_counts_stream(spark: SparkSession, tables_dir: str, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Hashtag counts of English posts per ten minutes, updated with each batch of records.
 
     Every batch writes the totals that it changes. Returned are the last totals
     and how many batches changed them. No post is too late to count.
     """
-    records = topic_records(spark, tables_dir, streaming=True, max_files_per_trigger=files_per_batch)
+    records = record_batches(spark, tables_dir, files_per_batch)
     posts = jobs.positioned_posts(records).select(*POSITION, "created_at", "hashtags")
     count = lambda new: hashtag_window_counts(new, "10 minutes")
     return _count_stream(spark, posts, count, ["window_start", "window_end", "hashtag"], out or new_work_dir(spark, "hashtag-counts"))

@@ -65,18 +65,22 @@ def read_topic_dump(
     topic: str | None = "posts",
     streaming: bool = False,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Records of a topic from a Parquet dump of the record layout.
 
     ``topic`` keeps one topic's records (the predicate reaches the Parquet
     scan); None keeps all. A streaming read picks up files as they land; a
     single-file dump is streamed through its folder with a name filter,
-    because file streams watch folders.
+    because file streams watch folders. A micro-batch takes at most so many
+    files, or so many bytes of files but at least one; set one of both at most.
     """
     if streaming:
         reader = spark.readStream.schema(RECORD_SCHEMA)
         if max_files_per_trigger is not None:
             reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+        if max_bytes_per_trigger is not None:
+            reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
         if is_directory(spark, path):
             df = reader.parquet(path)
         else:

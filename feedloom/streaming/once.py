@@ -2,9 +2,9 @@
 
 A batch leaves out rows whose key an earlier batch has written. No state is held
 and no time limit applies, so a row may arrive at any time. Rows lie in slices of
-offsets or of days, and in these by batch: a batch opens only the slices that its
+offsets, and in these by batch: a batch opens only the slices that its
 own rows fall into, however many batches came before, and a batch that is retried
-replaces what it wrote.
+replaces what it wrote. Totals lie in runs, see ``write_totals``.
 """
 
 from __future__ import annotations
@@ -39,11 +39,16 @@ def _write_slices(rows: DataFrame, batch_id: int, folder: str) -> None:
     placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slice", "batch").parquet(folder)
 
 
-def _read_slices(rows: DataFrame, folder: str) -> DataFrame:
-    """What lies in the slices that ``rows`` fall into: the same columns, and ``batch``."""
+def _slices(rows: DataFrame) -> list[int]:
+    """A number for each slice that ``rows`` fall into."""
+    return [r["slice"] for r in rows.select("slice").distinct().collect()]
+
+
+def _read_slices(rows: DataFrame, folder: str, slices: list[int] | None = None, batch_id: int | None = None) -> DataFrame:
+    """What lies in the slices that ``rows`` fall into, or what batch ``batch_id`` wrote there: the same columns, and ``batch``."""
     spark, schema = rows.sparkSession, T.StructType([*(f for f in rows.schema.fields if f.name != "slice"), _BATCH])
-    slices = [r["slice"] for r in rows.select("slice").distinct().collect()]  # a number for each slice touched
-    paths = [path for k in slices if path_exists(spark, path := f"{folder}/slice={k}")]
+    own = "" if batch_id is None else f"/batch={batch_id}"
+    paths = [path for k in (_slices(rows) if slices is None else slices) if path_exists(spark, path := f"{folder}/slice={k}{own}")]
     return spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*schema.names) if paths else spark.createDataFrame([], schema)
 
 
@@ -51,14 +56,16 @@ def write_once(rows: DataFrame, batch_id: int, folder: str, key: list[str]) -> D
     """Write the rows of a batch whose ``key`` is new, and return them as written.
 
     The last column of ``key`` is an offset or another whole number that grows
-    with time: only slices that the batch touches are read.
+    with time: only slices that the batch touches are read. The keys are joined by
+    a shuffle, as a broadcast would pass them through the driver in each batch.
     """
     columns = rows.columns
     rows = rows.dropDuplicates(key).withColumn("slice", F.shiftright(key[-1], SLICE_BITS)).persist()
     try:
-        earlier = _read_slices(rows, folder).where(F.col("batch") != batch_id).select(*key)
-        _write_slices(rows.join(earlier, key, "left_anti").select(*columns, "slice"), batch_id, folder)
-        return _read_slices(rows, folder).where(F.col("batch") == batch_id).drop("batch")
+        slices = _slices(rows)
+        earlier = _read_slices(rows, folder, slices).where(F.col("batch") != batch_id).select(*key)
+        _write_slices(rows.join(earlier.hint("merge"), key, "left_anti").select(*columns, "slice"), batch_id, folder)
+        return _read_slices(rows, folder, slices, batch_id).drop("batch")
     finally:
         rows.unpersist()
 
@@ -82,27 +89,42 @@ def run_to_folder(rows: DataFrame, out: str, key: list[str]) -> DataFrame:
     return written(rows.sparkSession, f"{out}/data", rows.schema)
 
 
+def _runs_before(batch_id: int) -> list[int]:
+    """Batches whose runs together hold the latest totals of all batches before ``batch_id``: one for each 1 in its binary form."""
+    runs = []
+    while batch_id > 0:
+        runs.append(batch_id - 1)
+        batch_id &= batch_id - 1
+    return runs
+
+
 def write_totals(counts: DataFrame, batch_id: int, folder: str, key: list[str]) -> None:
     """Write the new totals of those groups that a batch's ``counts`` change.
 
-    The first column of ``key`` is a time: only days that the batch touches are
-    read. Totals never fall, so the greatest total written by earlier batches is
-    the latest one.
+    Each batch writes one run of totals: those it changes, with its number in
+    ``changed``, and those of some runs just before it, so that a later batch finds
+    all earlier totals in few runs, however many batches there were. The first
+    column of ``key`` is a time: of older runs, only the times of the batch are read.
     """
-    sums = [c for c in counts.columns if c not in key]
-    counts = counts.withColumn("slice", F.floor(F.unix_seconds(key[0]) / 86_400)).persist()
+    spark, sums = counts.sparkSession, [*(c for c in counts.columns if c not in key), "updates"]
+    counts = counts.withColumns({"updates": F.lit(1).cast("long"), "changed": F.lit(batch_id).cast("long")}).persist()
     try:
-        earlier = _read_slices(counts, folder).where(F.col("batch") != batch_id).groupBy(*key).agg(*(F.max(c).alias(f"_{c}") for c in sums))
-        same = F.lit(True)
-        for c in key:
-            same = same & counts[c].eqNullSafe(earlier[c])
-        totals = counts.join(earlier, same, "left")
-        _write_slices(totals.select(*(counts[c] for c in [*key, "slice"]), *((counts[c] + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in sums)), batch_id, folder)
+        first, last = counts.agg(F.min(F.unix_micros(key[0])), F.max(F.unix_micros(key[0]))).first()
+        rows, kept = counts.withColumn("merged", F.lit(True)), _runs_before(batch_id + 1)
+        for run in _runs_before(batch_id):
+            earlier = spark.read.schema(counts.schema).parquet(f"{folder}/batch={run}")
+            if run in kept:
+                earlier = earlier.where(F.col(key[0]).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
+            rows = rows.union(earlier.withColumn("merged", F.lit(run not in kept)))
+        new = F.col("changed") == batch_id
+        total = lambda c: F.coalesce(F.max(F.when(~new, F.col(c))), F.lit(0)) + F.coalesce(F.max(F.when(new, F.col(c))), F.lit(0))
+        totals = rows.groupBy(*key).agg(*(total(c).alias(c) for c in sums), F.max("changed").alias("changed"), F.max("merged").alias("merged"))
+        totals.where("merged").select(*counts.columns).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
     finally:
         counts.unpersist()
 
 
 def latest_totals(spark: SparkSession, folder: str, schema: T.StructType, key: list[str]) -> DataFrame:
-    """The last totals of each group, and ``updates``, the number of batches that changed them."""
-    sums = [c for c in schema.names if c not in key]
-    return written(spark, folder, schema).groupBy(*key).agg(*(F.max(c).alias(c) for c in sums), F.count(F.lit(1)).alias("updates"))
+    """The last totals of each group, and ``updates``, the number of batches that changed them. Totals never fall."""
+    rows = written(spark, folder, T.StructType([*schema.fields, T.StructField("updates", T.LongType())]))
+    return rows.groupBy(*key).agg(*(F.max(c).alias(c) for c in rows.columns if c not in key))

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
+from feedloom.plans import tables
+
 # Collected timestamps are naive datetimes in the process time zone: make it UTC.
 os.environ["TZ"] = "UTC"
 time.tzset()
@@ -68,8 +70,12 @@ def tables_dir(request, small_dir) -> str:
 
 
 @pytest.fixture(params=["partition", "random", "time"])
-def split_topic(request, spark, small_dir):
-    """The topic dump as a folder of files, some of which land later: (tables folder, function that lands the rest)."""
+def split_topic(request, spark, small_dir, monkeypatch):
+    """The topic dump as a folder of files, some of which land later: (tables folder, function that lands the rest).
+
+    Jobs take one file a batch.
+    """
+    monkeypatch.setattr(tables, "BATCH_BYTES", 1)
     work = Path(tempfile.mkdtemp(prefix="feedloom-split-"))
     order = {"partition": F.col("partition") % 4, "random": F.pmod(F.xxhash64("offset", "value"), F.lit(4)), "time": F.ntile(4).over(Window.orderBy("timestamp"))}
     records = spark.read.parquet(f"{small_dir}/topic_records.parquet").withColumn("part", order[request.param].cast("int"))

@@ -51,3 +51,13 @@ def test_totals_by_day(spark):
     add(2, [(b, None, 4), (b, "x", 1)])
     found = once.latest_totals(spark, folder, spark.createDataFrame([], TOTALS).schema, ["day", "tag"]).collect()
     assert {tuple(r) for r in found} == {(a, "x", 5, 2), (b, None, 5, 2), (b, "x", 1, 1)}
+
+
+def test_all_earlier_totals_lie_in_few_runs(spark):
+    folder, day = new_work_dir(spark, "totals"), datetime(2026, 3, 1)
+    for k in range(7):
+        once.write_totals(spark.createDataFrame([(day, f"t{k % 3}", 1), (day, f"only {k}", 1)], TOTALS), k, folder, ["day", "tag"])
+    assert once._runs_before(7) == [6, 5, 3]
+    runs = spark.read.parquet(*(f"{folder}/batch={k}" for k in once._runs_before(7))).groupBy("tag").max("n").collect()
+    assert {tuple(r) for r in runs} == {("t0", 3), ("t1", 2), ("t2", 2), *((f"only {k}", 1) for k in range(7))}
+    assert len(once._runs_before(10_000)) < 14
