@@ -79,9 +79,9 @@ def hashtag_counts_stream(spark: SparkSession, tables_dir: str, out: str | None
     return _count_stream(spark, posts, count, ["window_start", "window_end", "hashtag"], out or new_work_dir(spark, "hashtag-counts"))
 
 
-def language_mix_stream(spark: SparkSession, tables_dir: str, out: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+def language_mix_stream(spark: SparkSession, tables_dir: str, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Posts and sensitive posts per minute and language, updated with each batch of records."""
-    records = topic_records(spark, tables_dir, streaming=True, max_files_per_trigger=files_per_batch)
+    records = record_batches(spark, tables_dir, files_per_batch)
     posts = jobs.positioned_posts(records, language=None).where(F.col("created_at").isNotNull())
 
     def count(new: DataFrame) -> DataFrame:
