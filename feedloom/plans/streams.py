@@ -92,14 +92,14 @@ def language_mix_stream(spark: SparkSession, tables_dir: str, out: str | None =
     return _count_stream(spark, posts, count, ["window_start", "language"], out or new_work_dir(spark, "language-mix"))
 
 
-def current_posts(spark: SparkSession, tables_dir: str, out: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+def current_posts(spark: SparkSession, tables_dir: str, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """A table of English posts by status id: newer versions replace older ones, and a delete notice erases the post.
 
     A notice counts whether it comes before or after the post, however long the
     gap. Of a withdrawn post only the id and the time of the notice stay.
     """
     out = out or new_work_dir(spark, "current-posts")
-    keyed = keyed_by_status(topic_records(spark, tables_dir, streaming=True, max_files_per_trigger=files_per_batch))
+    keyed = keyed_by_status(record_batches(spark, tables_dir, files_per_batch))
     run_available_now(keyed, f"{out}/_checkpoint", fmt=None, foreach_batch=lambda batch, k: store.merge_batch(batch, k, out))
     return store.current_posts(spark, out)
 

@@ -67,3 +67,12 @@ def test_a_batch_may_be_retried_at_any_point(spark, small_dir, monkeypatch):
     store.merge_batch(keyed, 0, out)
     store.merge_batch(keyed, 1, out)
     assert as_dict(store.current_posts(spark, out)) == expected_rows(small_dir)
+
+
+def test_merges_grow_rarer(spark, small_dir, monkeypatch):
+    out, merged = tempfile.mkdtemp(prefix="feedloom-store-"), []
+    keyed = keyed_by_status(topic_records(spark, small_dir)).limit(10)
+    monkeypatch.setattr(store, "merge_changes", lambda spark, out: merged.append(out))
+    for k in range(8):
+        store.merge_batch(keyed, k, out)
+    assert len(merged) == 4
