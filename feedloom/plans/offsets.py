@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from feedloom.operators import offsets as off
 from feedloom.operators.posts import POSITION, topic_posts
-from feedloom.plans.tables import offset_commits, topic_records
+from feedloom.plans.tables import offset_commits, record_batches, topic_records
 from feedloom.schemas import POST_COLUMNS
 from feedloom.session import new_work_dir
 from feedloom.streaming.once import write_once, written
@@ -69,13 +69,14 @@ def resume_stream(
     *,
     group_id: str = POST_GROUP,
     topic: str = "posts",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     commits: DataFrame | None = None,
 ) -> DataFrame:
     """Run the post job from the group's committed positions until caught up; return its posts.
 
     Each micro-batch takes at most ``max_files_per_trigger`` new files of
-    records (``maxOffsetsPerTrigger`` plays that part on a broker), and writes
+    records, by default as many as ``record_batches`` takes together
+    (``maxOffsetsPerTrigger`` plays that part on a broker), and writes
     how far it read in each partition to ``out``/read. Files need not come in
     the order of offsets, so a position is safe to resume from only when the
     stream has caught up: see ``caught_up_positions``. The checkpoint under
@@ -84,7 +85,7 @@ def resume_stream(
     """
     commits = offset_commits(spark, tables_dir) if commits is None else commits
     positions = off.group_positions(off.resume_positions(commits), group_id, topic)
-    records = topic_records(spark, tables_dir, topic=topic, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    records = record_batches(spark, tables_dir, max_files_per_trigger, topic)
     schema = topic_posts(records, keep=POSITION).select(*POSITION, *POST_COLUMNS).schema
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
