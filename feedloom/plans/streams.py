@@ -131,8 +131,9 @@ def console_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = topic_records(spark, tables_dir, streaming=True)
     posts = jobs.english_posts_stream(records)
     posts.printSchema()
-    q = run_available_now(posts, f"{out}/_checkpoint", fmt="console", options={"truncate": "false", "numRows": str(jobs.CONSOLE_ROWS)})
-    batches = [(int(p["batchId"]), int(p["numInputRows"]), int(p.get("sink", {}).get("numOutputRows", -1))) for p in q.recentProgress]
+    printed: dict[int, int] = {}
+    q = run_available_now(posts, f"{out}/_checkpoint", fmt=None, foreach_batch=lambda batch, k: printed.update({k: jobs.print_posts(batch, k)}))
+    batches = [(int(p["batchId"]), int(p["numInputRows"]), printed.get(int(p["batchId"]), 0)) for p in q.recentProgress]
     schema = T.StructType(
         [T.StructField("batch_id", T.LongType()), T.StructField("input_rows", T.LongType()), T.StructField("output_rows", T.LongType())]
     )

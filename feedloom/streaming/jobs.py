@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,6 +34,20 @@ def english_posts_stream(records: DataFrame, *, on_malformed: str = "drop", lang
     return topic_posts(records, language=language, on_malformed=on_malformed, missing_count=missing_count)
 
 
+def print_posts(batch: DataFrame, batch_id: int, num_rows: int = CONSOLE_ROWS) -> int:
+    """Print the first ``num_rows`` posts of a batch, untruncated, and return how many it has.
+
+    One pass counts all posts, and only the first ones of each task reach the driver;
+    the console sink would send it every post.
+    """
+    seen, place = Observation(), F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    counted = batch.observe(seen, F.count(F.lit(1)).alias("posts")).withColumn("_place", place)
+    first = counted.where(F.col("_place") < num_rows).drop("_place").collect()[:num_rows]
+    print(f"Batch: {batch_id}")
+    batch.sparkSession.createDataFrame(first, batch.schema).show(num_rows, truncate=False)
+    return seen.get["posts"]
+
+
 def start_english_posts(
     records: DataFrame,
     checkpoint: str,
@@ -50,7 +64,7 @@ def start_english_posts(
     """
     posts = english_posts_stream(records, on_malformed=on_malformed, language=language)
     posts.printSchema()
-    return start_stream(posts, checkpoint, fmt="console", interval=interval, options={"truncate": "false", "numRows": str(num_rows)})
+    return start_stream(posts, checkpoint, fmt=None, interval=interval, foreach_batch=lambda batch, k: print_posts(batch, k, num_rows) and None)
 
 
 def print_lines(batch: DataFrame, batch_id: int) -> None:

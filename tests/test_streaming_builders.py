@@ -56,3 +56,10 @@ def test_landed_text_files(spark):
     got = sorted(r.message for r in feed_messages(lines).collect())
     assert got == ['{"limit":{"track":1}}', '{"text":"one","lang":"en"}', '{"text":"two"}']
     assert lines.where(F.col("file_path").endswith("b.json.gz")).count() == 2
+
+
+def test_printed_posts(spark, capsys):
+    """The posts are made up for the test."""
+    batch = spark.range(0, 1000, 1, 3).select(F.concat(F.lit("post "), "id").alias("text"))
+    assert jobs.print_posts(batch, 7, num_rows=5) == 1000
+    assert jobs.print_posts(batch.limit(0), 8) == 0
