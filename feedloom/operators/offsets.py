@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.session import checkpointed
-
 GROUP_KEY = ["group_id", "topic", "partition"]
 #: The Kafka source's code for a partition's earliest record.
 KAFKA_EARLIEST = -2
@@ -77,27 +75,31 @@ def kafka_starting_offsets(positions: DataFrame, partitions: int = 0) -> dict[in
     return dict.fromkeys(range(partitions), KAFKA_EARLIEST) | {int(r.partition): int(r.position) for r in positions.select("partition", "position").collect()}
 
 
-def lag_history(records: DataFrame, commits: DataFrame, slice_seconds: int = 3600) -> DataFrame:
+def lag_history(records: DataFrame, commits: DataFrame) -> DataFrame:
     """For each commit: how many records had ``arrived`` by then, how many of them were ``pending``, and ``oldest_pending``.
 
-    Records are summed up by slices of time. A slice that lies wholly before the
-    commit and on one side of its offset is counted from its sum; only the others,
-    one or two a commit when offsets rise with time, are compared record by record.
-    Repeated commits and copies of a record count once.
+    Offsets are read as hexadecimal numbers. A record is above a commit's offset if
+    they have the same leading digits and then the record's digit is greater. So each
+    record is counted under its leading digits up to each digit that is not 0, in the
+    order of time, and a commit adds up the few counts that make up all offsets above
+    its own. Work grows with the records and the commits, not with their product, and
+    offsets need not rise with time. Repeated commits and copies of a record count once.
     """
-    key, slice_of = ["topic", "partition", "slice"], lambda time: F.floor(F.unix_seconds(time) / slice_seconds)
-    commits = commits.select("group_id", "topic", "partition", "next_offset", "committed_at").distinct()
-    places = checkpointed(records.select("topic", "partition", "offset", "timestamp").distinct().withColumn("slice", slice_of("timestamp")))
-    slices = places.groupBy(*key).agg(
-        F.count("*").alias("n"), F.min("offset").alias("low"), F.max("offset").alias("high"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
+    key = ["group_id", "topic", "partition", "next_offset", "committed_at"]
+    commits = commits.select(*key).distinct()
+    places = records.select("topic", "partition", "offset", "timestamp").distinct()
+    top = (int(records.agg(F.max("offset")).first()[0] or 0) + 1).bit_length() // 4
+    digit = lambda x: f"shiftright({x}, 4 * l) % 16"
+    every = "array(named_struct('l', -1, 'lead', 0L))"  # all records of the partition
+    own = f"transform(filter(sequence(0, {top}), l -> {digit('(offset + 1)')} > 0), l -> named_struct('l', l, 'lead', shiftright(offset + 1, 4 * l)))"
+    above = f"filter(sequence(1, 15), d -> {digit('from')} + d < 16)"
+    asked = f"flatten(transform(sequence(0, {top}), l -> transform({above}, d -> named_struct('l', l, 'lead', shiftright(from, 4 * l) + d))))"
+    counted = places.select("topic", "partition", F.col("timestamp").alias("time"), F.lit(None).cast(commits.schema["group_id"].dataType).alias("group_id"), F.lit(None).cast("long").alias("next_offset"), F.lit(True).alias("is_record"), F.expr(f"inline(concat({every}, {own}))"))
+    asking = commits.withColumn("from", F.greatest("next_offset", F.lit(0)).cast("long"))
+    asking = asking.select("topic", "partition", F.col("committed_at").alias("time"), "group_id", F.col("next_offset").cast("long"), F.lit(False).alias("is_record"), F.expr(f"inline(concat({every}, {asked}))"))
+    is_record, is_every = F.col("is_record"), F.col("l") == -1
+    so_far = Window.partitionBy("topic", "partition", "l", "lead").orderBy("time", ~is_record).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = counted.union(asking).select("*", F.count_if(is_record).over(so_far).alias("n"), F.min(F.when(is_record, F.col("time"))).over(so_far).alias("oldest")).where(~is_record)
+    return found.withColumnRenamed("time", "committed_at").groupBy(*key).agg(
+        F.sum(F.when(is_every, F.col("n"))).alias("arrived"), F.coalesce(F.sum(F.when(~is_every, F.col("n"))), F.lit(0)).cast("long").alias("pending"), F.min(F.when(~is_every, F.col("oldest"))).alias("oldest_pending")
     )
-    met = commits.join(slices, ["topic", "partition"]).where("first <= committed_at")
-    before, behind, ahead = F.col("last") <= F.col("committed_at"), F.col("high") < F.col("next_offset"), F.col("low") >= F.col("next_offset")
-    whole = before & (behind | ahead)
-    sums = met.where(whole).select(*commits.columns, F.col("n").alias("arrived"), F.when(ahead, F.col("n")).otherwise(0).alias("pending"), F.when(ahead, F.col("first")).alias("oldest"))
-    rows = met.where(~whole).select(*commits.columns, "slice").join(places, key).where("timestamp <= committed_at")
-    open_ = F.col("offset") >= F.col("next_offset")
-    single = rows.select(*commits.columns, F.lit(1).cast("long").alias("arrived"), open_.cast("long").alias("pending"), F.when(open_, F.col("timestamp")).alias("oldest"))
-    none = commits.select("*", F.lit(0).cast("long").alias("arrived"), F.lit(0).cast("long").alias("pending"), F.lit(None).cast("timestamp").alias("oldest"))
-    found = sums.select(*none.columns).union(single.select(*none.columns)).union(none).groupBy(*commits.columns)
-    return found.agg(F.sum("arrived").alias("arrived"), F.sum("pending").alias("pending"), F.min("oldest").alias("oldest_pending"))

@@ -109,3 +109,8 @@ def test_consumer_lag_history(spark, tables_dir):
     rows = offsets.consumer_lag_history(spark, tables_dir).collect()
     assert {tuple(r) for r in rows} == expected and len(rows) == len(expected)
     assert any(r["pending"] for r in rows)
+
+
+def test_lag_history_pairs_no_commits_with_records(spark, small_dir):
+    plan = offsets.consumer_lag_history(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
